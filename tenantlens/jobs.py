@@ -280,7 +280,7 @@ def top_cost_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 
 def run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
-    return diagnostics.run_stats(m.silver_job_runs, m.silver_refreshes)
+    return diagnostics.run_stats(m.job_log, m.refresh_runs)
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -155,7 +155,7 @@ class GovernanceModel:
 
     @cached_property
     def dim_user(self) -> DataFrame:
-        return gold.dim_user(self.silver_activity)
+        return gold.dim_user(self.activity_events)
 
     @cached_property
     def dim_gateway(self) -> DataFrame:
@@ -163,28 +163,38 @@ class GovernanceModel:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        observed = [self.silver_activity.select(F.to_date("creation_time")),
-                    self.silver_refreshes.select(F.to_date("start_time")),
-                    self.silver_job_runs.select(F.to_date("start_time")),
-                    self.item_usage_deltas.select("ingestion_date"),
+        observed = [self.activity_events.select(F.to_date("creation_time")),
+                    self.refresh_log.select(F.to_date("start_time")),
+                    self.job_log.select(F.to_date("start_time")),
+                    self.usage_log.select("ingestion_date"),
                     self.daily_capacity_usage.select("date_id")]
         return gold.dim_date(observed, self.as_of)
 
+    # The facts carry no enriched names, so they are built from the deduplicated logs
+    # directly; the history joins of the silver tables stay out of their plans.
+    @cached_property
+    def activity_events(self) -> DataFrame:
+        return silver.deduplicated_activity(self.activity_log)
+
+    @cached_property
+    def refresh_runs(self) -> DataFrame:
+        return silver.refresh_runs(self.refresh_log)
+
     @cached_property
     def fact_activity(self) -> DataFrame:
-        return gold.fact_activity(self.silver_activity)
+        return gold.fact_activity(self.activity_events)
 
     @cached_property
     def fact_refresh(self) -> DataFrame:
-        return gold.fact_refresh(self.silver_refreshes)
+        return gold.fact_refresh(self.refresh_runs)
 
     @cached_property
     def fact_capacity_consumption(self) -> DataFrame:
-        return gold.fact_capacity_consumption(self.item_usage_deltas)
+        return gold.fact_capacity_consumption(silver.usage_with_delta(self.usage_log))
 
     @cached_property
     def fact_item_job_history(self) -> DataFrame:
-        return gold.fact_item_job_history(self.silver_job_runs)
+        return gold.fact_item_job_history(self.job_log)
 
     @cached_property
     def fact_capacity_utilization(self) -> DataFrame:

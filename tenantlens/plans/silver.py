@@ -46,10 +46,9 @@ def silver_items(item_history: DataFrame, workspaces: DataFrame) -> DataFrame:
         "is_current")
 
 
-def silver_activity(activity_log: DataFrame, items: DataFrame,
-                    processed: DataFrame | None = None) -> DataFrame:
-    """One row per event over the pending batches, enriched with item type, workspace
-    name and a failure flag.
+def deduplicated_activity(activity_log: DataFrame,
+                          processed: DataFrame | None = None) -> DataFrame:
+    """One row per event over the pending batches, with the failure flag.
 
     The survivor of a re-delivered event is its earliest batch. Only batches absent from
     ``processed`` (the stored silver log) are read; with none pending the result is empty.
@@ -57,25 +56,40 @@ def silver_activity(activity_log: DataFrame, items: DataFrame,
     pending = activity_log if processed is None else pending_batches(
         activity_log, processed, "ingestion_date")
     events = first_sighting(pending, ["event_id"], ["ingestion_date"])
+    return events.withColumn("is_failure", contains_fail("result_status"))
+
+
+def silver_activity(activity_log: DataFrame, items: DataFrame,
+                    processed: DataFrame | None = None) -> DataFrame:
+    """The deduplicated activity of the pending batches, enriched with the item type and
+    workspace name of the current item version, and a failure flag."""
+    events = deduplicated_activity(activity_log, processed)
     enriched = lookup_current(events, items, {"object_id": "item_id"},
                               {"item_type": "item_type", "workspace_name": "workspace_name"})
-    return enriched.select(*ACTIVITY_COLUMNS, "item_type", "workspace_name",
-                           contains_fail("result_status").alias("is_failure"))
+    return enriched.select(*ACTIVITY_COLUMNS, "item_type", "workspace_name", "is_failure")
+
+
+def refresh_runs(refresh_log: DataFrame, processed: DataFrame | None = None) -> DataFrame:
+    """Refresh runs not yet processed, with whole-second duration and failure flag
+    (``Failed`` and ``PartialFailure`` are failures)."""
+    runs = refresh_log if processed is None else refresh_log.join(
+        processed.select("refresh_id"), "refresh_id", "left_anti")
+    return runs.select(
+        "*", whole_seconds_between("start_time", "end_time").alias("duration_seconds"),
+        contains_fail("status").alias("is_failure"))
 
 
 def silver_refreshes(refresh_log: DataFrame, items: DataFrame,
                      processed: DataFrame | None = None) -> DataFrame:
     """Refresh runs with dataset and workspace names, whole-second duration and a
     failure flag (``Failed`` and ``PartialFailure`` are failures)."""
-    runs = refresh_log if processed is None else refresh_log.join(
-        processed.select("refresh_id"), "refresh_id", "left_anti")
-    enriched = lookup_current(runs, items, {"dataset_id": "item_id"},
+    enriched = lookup_current(refresh_runs(refresh_log, processed), items,
+                              {"dataset_id": "item_id"},
                               {"item_name": "dataset_name", "workspace_name": "workspace_name"})
     return enriched.select(
         "refresh_id", "dataset_id", "dataset_name", "workspace_name", "refresh_type",
-        "start_time", "end_time",
-        whole_seconds_between("start_time", "end_time").alias("duration_seconds"), "status",
-        contains_fail("status").alias("is_failure"), "error_json", "refresh_count_7d",
+        "start_time", "end_time", "duration_seconds", "status", "is_failure", "error_json",
+        "refresh_count_7d",
         "refresh_failures_7d", "avg_duration_seconds_7d", "ingestion_date")
 
 
@@ -93,6 +107,13 @@ def silver_job_runs(job_log: DataFrame, workspace_history: DataFrame,
         "duration_seconds", "is_failure", "ingestion_date")
 
 
+def usage_with_delta(usage_log: DataFrame) -> DataFrame:
+    """Usage rows with ``delta_cu`` against the item's previous row (see below)."""
+    w = Window.partitionBy("item_id").orderBy("ingestion_date", "billing_type", "sum_cu",
+                                              "count_operations")
+    return usage_log.withColumn("delta_cu", F.col("sum_cu") - F.lag("sum_cu").over(w))
+
+
 def item_usage_deltas(usage_log: DataFrame, items: DataFrame) -> DataFrame:
     """Per usage snapshot row, the change in rolling CU against the item's previous row.
 
@@ -101,10 +122,7 @@ def item_usage_deltas(usage_log: DataFrame, items: DataFrame) -> DataFrame:
     taken over the item's whole series before any filtering to new dates. A per-item
     window is bounded by the number of snapshot days times billing types.
     """
-    w = Window.partitionBy("item_id").orderBy("ingestion_date", "billing_type", "sum_cu",
-                                              "count_operations")
-    with_delta = usage_log.withColumn("delta_cu", F.col("sum_cu") - F.lag("sum_cu").over(w))
-    enriched = lookup_current(with_delta, items, {"item_id": "item_id"},
+    enriched = lookup_current(usage_with_delta(usage_log), items, {"item_id": "item_id"},
                               {"item_name": "item_name", "workspace_name": "workspace_name"})
     return enriched.select(
         "item_id", "workspace_id", "ingestion_date", "artifact_kind", "billing_type", "sum_cu",
