@@ -417,3 +417,14 @@ def profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
     return checks.usage_by_day(m.buckets, m.usage_log)
+
+
+def measure_slice(spark: SparkSession, tables_dir: str, measure: str = "Failed Refreshes",
+                  by: Sequence[str] = ("dim_item.item_type",),
+                  filters: dict | None = None, use: Sequence[str] = (),
+                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Any report measure under a grouping, dimension filters and inactive links."""
+    from tenantlens.plans.measures import measure_slice as evaluate
+    m = model(spark, tables_dir, as_of)
+    tables = {name: m.gold_table(name) for name in m.GOLD_TABLES}
+    return evaluate(tables, measure, by, filters, use, as_of)

@@ -16,7 +16,7 @@ ACTIVITY_COLUMNS = ("event_id", "creation_time", "activity", "user_id", "workspa
                     "ingestion_date")
 
 
-def normalize_activity(raw: DataFrame) -> DataFrame:
+def normalize_activity(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The typed activity log: one row per event and batch (re-deliveries of an event in a
     later batch are kept here; the enriched log picks one).
 
@@ -29,7 +29,7 @@ def normalize_activity(raw: DataFrame) -> DataFrame:
         "user_id", "workspace_id", "item_name",
         first_non_empty("object_id", "dataset_id", "report_id").alias("object_id"),
         "refresh_type", first_non_empty("result_status", "status").alias("result_status"),
-        "raw_json", F.col("batch_date").alias("ingestion_date"))
+        "raw_json", F.col("batch_date").alias("ingestion_date"), *extra)
     # Rows with the same event and batch are copies of one delivery.
     return typed.dropDuplicates(["event_id", "ingestion_date"])
 
