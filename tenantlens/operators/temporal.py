@@ -75,8 +75,8 @@ def lookback_summary(anchors: DataFrame, events: DataFrame, key: str, anchor_id:
         ev.withColumn("_anchor", F.lit(False)), allowMissingColumns=True)
 
     w = (Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-span, -1))
-    latest = F.max(F.struct(F.col("_t"), F.col("_eid"),
-                            *[F.col(f"_c_{c}") for c in carried])).over(w)
+    latest = F.max(F.when(~F.col("_anchor"), F.struct(
+        F.col("_t"), F.col("_eid"), *[F.col(f"_c_{c}") for c in carried]))).over(w)
     summarised = (stream
                   .withColumn("activity_count", F.count(F.col("_eid")).over(w))
                   .withColumn("_last", latest)
