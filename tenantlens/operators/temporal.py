@@ -44,6 +44,9 @@ def lookup_current(left: DataFrame, versions: DataFrame, on: Mapping[str, str],
     return left.join(right, cond, "left").drop(*[f"_cur_k{i}" for i in range(len(on))])
 
 
+_NO_BUCKET = -(2 ** 62)
+
+
 def lookback_summary(anchors: DataFrame, events: DataFrame, key: str, anchor_id: str,
                      anchor_time: str, event_time: str, event_id: str,
                      carried: Sequence[str], lookback_seconds: int) -> DataFrame:
@@ -61,32 +64,27 @@ def lookback_summary(anchors: DataFrame, events: DataFrame, key: str, anchor_id:
     span = int(lookback_seconds) * 1_000_000
     anchor_cols = anchors.columns
     a_t = F.unix_micros(F.col(anchor_time))
-    timed = anchors.where(F.col(key).isNotNull() & F.col(anchor_time).isNotNull())
-    untimed = anchors.where(F.col(key).isNull() | F.col(anchor_time).isNull())
-
+    # Anchors without a key or time go to a bucket no event can reach (count 0), so all
+    # anchors flow through one pass.
+    no_match = F.col(key).isNull() | F.col(anchor_time).isNull()
+    an = anchors.select(*[F.col(c) for c in anchor_cols],
+                        F.coalesce(a_t, F.lit(0)).alias("_t"),
+                        F.when(no_match, F.lit(_NO_BUCKET)).otherwise(F.floor(a_t / span))
+                        .alias("_b"))
     ev = (events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
           .select(F.col(key), F.unix_micros(F.col(event_time)).alias("_t"),
                   F.col(event_id).alias("_eid"), *[F.col(c).alias(f"_c_{c}") for c in carried]))
     ev = ev.withColumn("_b", F.explode(F.array(F.floor(F.col("_t") / span),
                                                F.floor(F.col("_t") / span) + 1)))
-    an = timed.select(*[F.col(c) for c in anchor_cols], a_t.alias("_t"),
-                      F.floor(a_t / span).alias("_b"))
     stream = an.withColumn("_anchor", F.lit(True)).unionByName(
         ev.withColumn("_anchor", F.lit(False)), allowMissingColumns=True)
 
     w = (Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-span, -1))
     latest = F.max(F.when(~F.col("_anchor"), F.struct(
         F.col("_t"), F.col("_eid"), *[F.col(f"_c_{c}") for c in carried]))).over(w)
-    summarised = (stream
-                  .withColumn("activity_count", F.count(F.col("_eid")).over(w))
-                  .withColumn("_last", latest)
-                  .where(F.col("_anchor")))
-    matched = summarised.select(
+    summarised = stream.select("*", F.count(F.col("_eid")).over(w).alias("activity_count"),
+                               latest.alias("_last")).where(F.col("_anchor"))
+    return summarised.select(
         *anchor_cols, F.col("activity_count").cast("long").alias("activity_count"),
         F.timestamp_micros(F.col("_last._t")).alias("last_time"),
         *[F.col(f"_last._c_{c}").alias(f"last_{c}") for c in carried])
-    unmatched = untimed.select(
-        *anchor_cols, F.lit(0).cast("long").alias("activity_count"),
-        F.lit(None).cast("timestamp").alias("last_time"),
-        *[F.lit(None).cast(events.schema[c].dataType).alias(f"last_{c}") for c in carried])
-    return matched.unionByName(unmatched)

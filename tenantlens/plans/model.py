@@ -110,7 +110,8 @@ class GovernanceModel:
 
     @cached_property
     def silver_activity(self) -> DataFrame:
-        return silver.silver_activity(self.activity_log, self.silver_items)
+        typed = ingest.normalize_activity(self.raw("activity_events"), distinct=False)
+        return silver.silver_activity(typed, self.silver_items)
 
     @cached_property
     def silver_refreshes(self) -> DataFrame:
@@ -174,7 +175,8 @@ class GovernanceModel:
     # directly; the history joins of the silver tables stay out of their plans.
     @cached_property
     def activity_events(self) -> DataFrame:
-        return silver.deduplicated_activity(self.activity_log)
+        typed = ingest.normalize_activity(self.raw("activity_events"), distinct=False)
+        return silver.deduplicated_activity(typed)
 
     @cached_property
     def refresh_runs(self) -> DataFrame:

@@ -16,7 +16,8 @@ ACTIVITY_COLUMNS = ("event_id", "creation_time", "activity", "user_id", "workspa
                     "ingestion_date")
 
 
-def normalize_activity(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def normalize_activity(raw: DataFrame, extra: tuple[str, ...] = (),
+                       distinct: bool = True) -> DataFrame:
     """The typed activity log: one row per event and batch (re-deliveries of an event in a
     later batch are kept here; the enriched log picks one).
 
@@ -30,8 +31,9 @@ def normalize_activity(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         first_non_empty("object_id", "dataset_id", "report_id").alias("object_id"),
         "refresh_type", first_non_empty("result_status", "status").alias("result_status"),
         "raw_json", F.col("batch_date").alias("ingestion_date"), *extra)
-    # Rows with the same event and batch are copies of one delivery.
-    return typed.dropDuplicates(["event_id", "ingestion_date"])
+    # Rows with the same event and batch are copies of one delivery. A caller that keeps
+    # one row per event anyway passes ``distinct=False`` and saves a shuffle.
+    return typed.dropDuplicates(["event_id", "ingestion_date"]) if distinct else typed
 
 
 def previous_day(activity: DataFrame, run_date) -> DataFrame:

@@ -135,16 +135,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Stored schemas already checked in this process, by path and modification time.
+_CHECKED: set[tuple[str, int]] = set()
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one landed raw table with its fixed schema.
 
-    The stored footer schema is checked first (a metadata read, no data scan); the data
-    is then read with the declared schema, so missing columns come back as typed NULLs.
+    The stored footer schema is checked first (a metadata read, no data scan), once per
+    version of the table; the data is then read with the declared schema, so missing
+    columns come back as typed NULLs.
     """
     schema = RAW_SCHEMAS[name]
     path = table_path(tables_dir, name)
     if validate:
-        validate_schema(spark.read.parquet(path).schema, schema, name)
+        version = (path, _modified(spark, path))
+        if version not in _CHECKED:
+            validate_schema(spark.read.parquet(path).schema, schema, name)
+            _CHECKED.add(version)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from tenantlens.streaming.common import file_stream, insert_new, run_until_caugh
 
 def earliest_deliveries(batch: DataFrame) -> DataFrame:
     """One row per event in a batch of raw activity: its earliest delivery, normalised."""
-    typed = normalize_activity(batch, extra=("ingested_at",))
+    typed = normalize_activity(batch, extra=("ingested_at",), distinct=False)
     first = first_sighting(typed, ["event_id"], ["ingested_at", "ingestion_date"])
     return first.select(*ACTIVITY_COLUMNS)
 

@@ -55,7 +55,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_directory(spark, path):
+    if _is_directory(spark, path):
+        # Landed fetches may sit in one sub-folder each.
+        reader = reader.option("recursiveFileLookup", "true")
+    else:
         # A file source watches folders; a single landed file is named by a one-entry glob.
         parent, name = path.rstrip("/").rsplit("/", 1)
         path = f"{parent}/{{{name}}}"
