@@ -25,7 +25,8 @@ HISTORY_NAMES = ("capacity_history", "workspace_history", "item_history", "gatew
 
 
 def model(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> GovernanceModel:
-    return GovernanceModel(spark, tables_dir, as_of)
+    """The model over a folder, reused while its raw tables are unchanged."""
+    return GovernanceModel.for_folder(spark, tables_dir, as_of)
 
 
 # -- histories -------------------------------------------------------------------------------

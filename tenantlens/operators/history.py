@@ -54,12 +54,14 @@ def _skip_runs(skips: DataFrame, day_index: DataFrame, scope: str) -> DataFrame:
 def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
                   tracked: Sequence[str], untracked: Sequence[str] = (),
                   scope: str | None = None, skips: DataFrame | None = None,
-                  day_col: str = "day") -> DataFrame:
+                  day_col: str = "day", order_by: str | None = None) -> DataFrame:
     """The full version history from every day's listing.
 
     ``listing`` has one row per key and listing day (``day_col``) with the tracked and
-    untracked columns; ``days`` lists every listing day, including days whose listing was
-    empty; ``skips`` lists ``(scope, day)`` pairs whose listing failed.
+    untracked columns, or several when ``order_by`` names the column whose greatest value
+    wins within a day (ties broken by the values, so the pick is deterministic); ``days``
+    lists every listing day, including days whose listing was empty; ``skips`` lists
+    ``(scope, day)`` pairs whose listing failed.
 
     The plan shuffles once by key: one window computes the change flags and version
     numbers, and the per-version aggregate reuses that partitioning. A key holds at most
@@ -68,6 +70,15 @@ def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
     keys, tracked, untracked = list(keys), list(tracked), list(untracked)
     day_index = index_days(days, day_col)
     rows = listing.withColumnRenamed(day_col, "day").join(F.broadcast(day_index), "day")
+    if order_by is not None:
+        # One row per key and day: the latest by ``order_by``. The listing is first
+        # partitioned by key, so this pick, the version windows and the per-version
+        # aggregate below all run on that one shuffle.
+        rows = rows.repartition(*keys)
+        pick = Window.partitionBy(*keys, "day").orderBy(
+            *[F.col(c).desc() for c in [order_by, *tracked, *untracked]])
+        rows = rows.withColumn("_pick", F.row_number().over(pick)) \
+            .where(F.col("_pick") == 1).drop("_pick", order_by)
 
     if skips is not None and scope is not None:
         runs = _skip_runs(skips.withColumnRenamed(day_col, "day"), day_index, scope)

@@ -116,15 +116,12 @@ def snapshot_days(snapshots: DataFrame) -> DataFrame:
 
 
 def lookup_listing(latest: DataFrame, spec: HistorySpec) -> DataFrame:
-    """A lookup history's listing: one row per key and day (duplicates inside one
-    response resolve deterministically)."""
+    """A lookup history's listing rows; a key listed twice in one response is resolved
+    by the history build (``order_by="_copy"``, ties broken by value)."""
     decoder = {"datasource_history": lk.datasource_listing,
                "workspace_role_history": lk.role_assignment_listing,
                "item_share_history": lk.item_user_listing}[spec.name]
-    rows = decoder(latest)
-    values = list(spec.tracked) + list(spec.untracked)
-    picked = rows.groupBy(*spec.keys, "day").agg(F.max(F.struct(*values)).alias("_r"))
-    return picked.select(*spec.keys, "day", *[F.col(f"_r.{c}").alias(c) for c in values])
+    return decoder(latest).withColumn("_copy", F.lit(0))
 
 
 def lookup_skips(latest: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -134,29 +131,52 @@ def lookup_skips(latest: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def history_from_listing(spec: HistorySpec, listing: DataFrame, days: DataFrame,
-                         skips: DataFrame | None = None) -> DataFrame:
+                         skips: DataFrame | None = None, order_by: str | None = None) -> DataFrame:
     hist = build_history(listing, days, spec.keys, spec.tracked, spec.untracked,
-                         scope=spec.scope, skips=skips)
+                         scope=spec.scope, skips=skips, order_by=order_by)
     return hist.select(*spec.output)
 
 
+def capacity_rows(snapshots: DataFrame) -> DataFrame:
+    """All capacity listing rows of every day (several fetches per day possible)."""
+    return snapshots.select("capacity_id", F.col("snapshot_date").alias("day"), "fetched_at",
+                            "display_name", "sku", "region", "state")
+
+
+def workspace_rows(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select("workspace_id", F.col("snapshot_date").alias("day"), "fetched_at",
+                            F.col("name").alias("workspace_name"),
+                            F.col("type").alias("workspace_type"), "capacity_id", "state")
+
+
+def item_rows(snapshots: DataFrame) -> DataFrame:
+    """Item listing rows; the name falls back to the display name when NULL or empty."""
+    return snapshots.select(
+        "item_id", F.col("snapshot_date").alias("day"), "fetched_at", "workspace_id",
+        F.coalesce(F.nullif(F.col("name"), F.lit("")), F.col("display_name")).alias("item_name"),
+        F.col("type").alias("item_type"), "state", "description")
+
+
 def capacity_history(capacity_snapshots: DataFrame) -> DataFrame:
-    return history_from_listing(CAPACITY, capacity_listing(capacity_snapshots),
-                                snapshot_days(capacity_snapshots))
+    return history_from_listing(CAPACITY, capacity_rows(capacity_snapshots),
+                                snapshot_days(capacity_snapshots), order_by="fetched_at")
 
 
 def workspace_history(workspace_snapshots: DataFrame) -> DataFrame:
-    return history_from_listing(WORKSPACE, workspace_listing(workspace_snapshots),
-                                snapshot_days(workspace_snapshots))
+    return history_from_listing(WORKSPACE, workspace_rows(workspace_snapshots),
+                                snapshot_days(workspace_snapshots), order_by="fetched_at")
 
 
 def item_history(item_snapshots: DataFrame) -> DataFrame:
-    return history_from_listing(ITEM, item_listing(item_snapshots), snapshot_days(item_snapshots))
+    return history_from_listing(ITEM, item_rows(item_snapshots), snapshot_days(item_snapshots),
+                                order_by="fetched_at")
 
 
 def gateway_history(gateway_snapshots: DataFrame) -> DataFrame:
-    return history_from_listing(GATEWAY, gateway_listing(gateway_snapshots),
-                                snapshot_days(gateway_snapshots))
+    rows = gateway_snapshots.select("gateway_id", F.col("snapshot_date").alias("day"),
+                                    F.lit(0).alias("_copy"), F.col("name").alias("display_name"),
+                                    "type", "gateway_status", "gateway_annotation")
+    return history_from_listing(GATEWAY, rows, snapshot_days(gateway_snapshots), order_by="_copy")
 
 
 def lookup_history(lookup_responses: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -164,7 +184,7 @@ def lookup_history(lookup_responses: DataFrame, spec: HistorySpec) -> DataFrame:
     latest = lk.latest_responses(lookup_responses, endpoint)
     return history_from_listing(spec, lookup_listing(latest, spec),
                                 lk.lookup_days(lookup_responses, endpoint),
-                                lookup_skips(latest, spec))
+                                lookup_skips(latest, spec), order_by="_copy")
 
 
 def datasource_history(lookup_responses: DataFrame) -> DataFrame:

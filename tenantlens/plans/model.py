@@ -9,6 +9,7 @@ rest) and related outputs are planned from the same definitions.
 from __future__ import annotations
 
 import datetime as dt
+from collections import OrderedDict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,12 @@ from tenantlens.plans import gold, histories, silver
 from tenantlens.session import configure
 from tenantlens.sources import ingest
 from tenantlens.sources import lookups as lk
-from tenantlens.sources.tables import read_raw
+from tenantlens.sources.tables import RAW_SCHEMAS, modified_time, read_raw, table_path
+
+
+def table_versions(spark: SparkSession, tables_dir: str) -> tuple:
+    """Modification times of the raw tables present in a folder (absent: None)."""
+    return tuple(modified_time(spark, table_path(tables_dir, name)) for name in RAW_SCHEMAS)
 
 DEFAULT_AS_OF = gold.DEFAULT_AS_OF
 
@@ -27,12 +33,32 @@ DEFAULT_AS_OF = gold.DEFAULT_AS_OF
 class GovernanceModel:
     """Lazily built histories, silver tables, gold tables and forecast for a folder."""
 
+    # Models by session, folder, as-of day and raw table versions (most recent last).
+    _reusable: "OrderedDict[tuple, GovernanceModel]" = OrderedDict()
+    REUSE_LIMIT = 8
+
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF):
         self.spark = configure(spark)
         self.tables_dir = tables_dir
         self.as_of = as_of
         self._raw: dict[str, DataFrame] = {}
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, tables_dir: str,
+                   as_of: dt.date = DEFAULT_AS_OF) -> "GovernanceModel":
+        """A model whose DataFrames are reused while the folder's raw tables are unchanged.
+
+        DataFrames are immutable plans, so handing the same ones to every job saves
+        rebuilding them; each action still reads and computes everything afresh. A new
+        landing changes a table's modification time and so yields a new model.
+        """
+        key = (id(spark), tables_dir, as_of, table_versions(spark, tables_dir))
+        found = cls._reusable.pop(key, None) or cls(spark, tables_dir, as_of)
+        cls._reusable[key] = found
+        while len(cls._reusable) > cls.REUSE_LIMIT:
+            cls._reusable.popitem(last=False)
+        return found
+
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
             self._raw[name] = read_raw(self.spark, self.tables_dir, name)

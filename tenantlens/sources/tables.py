@@ -139,10 +139,13 @@ def table_path(tables_dir: str, name: str) -> str:
 _CHECKED: set[tuple[str, int]] = set()
 
 
-def _modified(spark: SparkSession, path: str) -> int:
+def modified_time(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a table path, or None when it does not exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
@@ -156,7 +159,7 @@ def read_raw(spark: SparkSession, tables_dir: str, name: str, validate: bool = T
     schema = RAW_SCHEMAS[name]
     path = table_path(tables_dir, name)
     if validate:
-        version = (path, _modified(spark, path))
+        version = (path, modified_time(spark, path))
         if version not in _CHECKED:
             validate_schema(spark.read.parquet(path).schema, schema, name)
             _CHECKED.add(version)
