@@ -124,10 +124,14 @@ def items_by_type(items: DataFrame) -> DataFrame:
 
 def cu_by_item(consumption: DataFrame, items: DataFrame) -> DataFrame:
     """Reported rolling CU by item name (namesakes merge); each operation is counted in
-    about 14 snapshots, as the page intends."""
-    named = consumption.select("item_id", "sum_cu").join(
-        items.select("item_id", "item_name"), "item_id", "left")
-    return (named.groupBy("item_name").agg(F.sum("sum_cu").alias("total_cu"))
+    about 14 snapshots, as the page intends.
+
+    The fact is reduced to one row per item before the name lookup, so the join moves
+    one row per item however many snapshots an item has.
+    """
+    per_item = consumption.groupBy("item_id").agg(F.sum("sum_cu").alias("cu"))
+    named = per_item.join(items.select("item_id", "item_name"), "item_id", "left")
+    return (named.groupBy("item_name").agg(F.sum("cu").alias("total_cu"))
             .orderBy(F.col("total_cu").desc_nulls_last(), F.col("item_name").asc_nulls_first()))
 
 
@@ -148,26 +152,32 @@ def forecast_series_by_week(forecast: DataFrame) -> DataFrame:
 
 
 def failures_by_item(refreshes: DataFrame, items: DataFrame) -> DataFrame:
-    named = refreshes.select("item_id", "is_failure").join(
-        items.select("item_id", "item_name"), "item_id", "left")
-    return (named.groupBy("item_name")
-            .agg(F.count_if(F.col("is_failure")).alias("failed_refreshes"))
+    """Failed refreshes by item name (refreshes reduced per item before the lookup)."""
+    per_item = refreshes.groupBy("item_id").agg(F.count_if(F.col("is_failure")).alias("f"))
+    named = per_item.join(items.select("item_id", "item_name"), "item_id", "left")
+    return (named.groupBy("item_name").agg(F.sum("f").alias("failed_refreshes"))
             .orderBy(F.col("failed_refreshes").desc(), F.col("item_name").asc_nulls_first()))
 
 
 def refresh_health(refreshes: DataFrame, items: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Refresh totals, failures, success rate and mean duration by item name, type and
-    workspace name, most failures first."""
-    named = (refreshes.select("item_id", "is_failure", "duration_seconds")
+    workspace name, most failures first.
+
+    Refreshes are reduced to per-item sums before the dimension lookups; the mean is
+    rebuilt from sums and counts, so it equals the mean over the runs.
+    """
+    per_item = refreshes.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_failure")).alias("f"),
+        F.sum("duration_seconds").alias("d_sum"), F.count("duration_seconds").alias("d_n"))
+    named = (per_item
              .join(items.select("item_id", "item_name", "item_type", "workspace_id"),
                    "item_id", "left")
              .join(workspaces.select("workspace_id", "workspace_name"), "workspace_id", "left"))
-    total = F.count(F.lit(1))
-    failed = F.count_if(F.col("is_failure"))
+    total, failed = F.sum("n"), F.sum("f")
     return (named.groupBy("item_name", "item_type", "workspace_name").agg(
         total.alias("total_refreshes"), failed.alias("failed_refreshes"),
         (F.try_divide(total - failed, total) * 100).cast("double").alias("success_rate_pct"),
-        F.avg("duration_seconds").alias("avg_duration_s"))
+        F.try_divide(F.sum("d_sum").cast("double"), F.sum("d_n")).alias("avg_duration_s"))
         .orderBy(F.col("failed_refreshes").desc(), F.col("item_name").asc_nulls_first(),
                  F.col("item_type").asc_nulls_first(), F.col("workspace_name").asc_nulls_first()))
 

@@ -15,7 +15,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+        # Sums may differ in the last bits with summation order; compare 8 digits.
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.8g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
