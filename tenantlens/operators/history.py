@@ -31,24 +31,28 @@ VALIDITY = ("valid_from", "valid_to", "is_current")
 
 
 def index_days(days: DataFrame, day_col: str = "day") -> DataFrame:
-    """Number the distinct listing days 1, 2, ... in ascending order.
+    """Number the distinct listing days 1, 2, ... and attach the next listing day.
 
     The input holds one row per calendar day on which a listing ran, so it is bounded by
     the length of the calendar, not by the data; the global window runs on that handful
-    of rows.
+    of rows, and the result is small enough to broadcast.
     """
     distinct_days = days.select(F.col(day_col).alias("day")).where(F.col("day").isNotNull()).distinct()
-    return distinct_days.withColumn("idx", F.row_number().over(Window.orderBy("day")))
+    w = Window.orderBy("day")
+    return distinct_days.select("day", F.row_number().over(w).alias("idx"),
+                                F.lead("day").over(w).alias("next_day"))
 
 
 def _skip_runs(skips: DataFrame, day_index: DataFrame, scope: str) -> DataFrame:
-    """Runs of consecutive listing days on which a scope's listing failed."""
+    """Runs of consecutive listing days on which a scope's listing failed, with the first
+    listing day after each run (NULL when the run reaches the last day)."""
     indexed = skips.select(F.col(scope), F.col("day")).distinct().join(
         F.broadcast(day_index), "day")
     w = Window.partitionBy(scope).orderBy("idx")
     grouped = indexed.withColumn("grp", F.col("idx") - F.row_number().over(w))
-    return grouped.groupBy(scope, "grp").agg(F.min("idx").alias("run_start"),
-                                              F.max("idx").alias("run_end"))
+    return grouped.groupBy(scope, "grp").agg(
+        F.min("idx").alias("run_start"), F.max("idx").alias("run_end"),
+        F.max_by("next_day", "idx").alias("after_run"))
 
 
 def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
@@ -63,17 +67,16 @@ def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
     lists every listing day, including days whose listing was empty; ``skips`` lists
     ``(scope, day)`` pairs whose listing failed.
 
-    The plan shuffles once by key: one window computes the change flags and version
-    numbers, and the per-version aggregate reuses that partitioning. A key holds at most
-    one row per listing day, so no key can grow a partition beyond the calendar.
+    The plan shuffles once by key: the per-day pick, the window that flags changes and
+    numbers versions, and the per-version aggregate all reuse that partitioning. A key
+    holds at most one row per listing day, so no key can grow a partition beyond the
+    calendar. A version ends on the first listing day after its last row on which its
+    scope's listing did not fail.
     """
     keys, tracked, untracked = list(keys), list(tracked), list(untracked)
     day_index = index_days(days, day_col)
     rows = listing.withColumnRenamed(day_col, "day").join(F.broadcast(day_index), "day")
     if order_by is not None:
-        # One row per key and day: the latest by ``order_by``. The listing is first
-        # partitioned by key, so this pick, the version windows and the per-version
-        # aggregate below all run on that one shuffle.
         rows = rows.repartition(*keys)
         pick = Window.partitionBy(*keys, "day").orderBy(
             *[F.col(c).desc() for c in [order_by, *tracked, *untracked]])
@@ -86,10 +89,13 @@ def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
                 .join(runs.alias("s"),
                       (F.col(f"r.{scope}") == F.col(f"s.{scope}"))
                       & (F.col("r.idx") + 1 == F.col("s.run_start")), "left")
-                .select("r.*", F.coalesce(F.col("s.run_end") + 1, F.col("r.idx") + 1)
-                        .alias("next_live")))
+                .select("r.*",
+                        F.coalesce(F.col("s.run_end") + 1, F.col("r.idx") + 1).alias("next_live"),
+                        F.when(F.col("s.run_start").isNotNull(), F.col("s.after_run"))
+                        .otherwise(F.col("r.next_day")).alias("end_day")))
     else:
-        rows = rows.withColumn("next_live", F.col("idx") + 1)
+        rows = rows.select("*", (F.col("idx") + 1).alias("next_live"),
+                           F.col("next_day").alias("end_day"))
 
     w = Window.partitionBy(*keys).orderBy("idx")
     prev = [F.lag(c).over(w) for c in tracked]
@@ -104,10 +110,8 @@ def build_history(listing: DataFrame, days: DataFrame, keys: Sequence[str],
     versions = numbered.groupBy(*keys, "vid").agg(
         F.min("day").alias("valid_from"),
         F.min_by(F.struct(*values), F.col("idx")).alias("v"),
-        F.max_by(F.col("next_live"), F.col("idx")).alias("end_idx"))
-    ends = day_index.select(F.col("idx").alias("end_idx"), F.col("day").alias("valid_to"))
-    closed = versions.join(F.broadcast(ends), "end_idx", "left")
-    return closed.select(
+        F.max_by(F.col("end_day"), F.col("idx")).alias("valid_to"))
+    return versions.select(
         *keys, *[F.col(f"v.{c}").alias(c) for c in values], "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))
 
