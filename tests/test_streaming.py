@@ -66,3 +66,34 @@ def test_daily_usage_stream_counts_late_buckets_once(spark, scratch):
     assert {tuple(r) for r in batch.collect()} == {
         tuple(r) for r in cu_daily.read_daily(spark, daily).collect()}
     assert stored(spark, store, batch.schema).count() >= 0
+
+
+def refresh(ds, fetched_at, req, status, start):
+    last = (req, "Scheduled", start, "2024-03-01T12:30:00.000Z", status, None)
+    return (ds, fetched_at.date(), fetched_at, "Sales", "w", last, 1, 1, 10.0)
+
+
+def test_failure_context_updates_when_late_activity_arrives(spark, scratch):
+    from tenantlens.streaming import failure_context
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    refresh_dir, activity_dir = f"{scratch}/refreshes", f"{scratch}/activity"
+    state = f"{scratch}/state"
+    from tenantlens.sources.tables import REFRESH_RECORDS
+    start = "2024-03-01T12:00:00.000Z"
+    land(spark.createDataFrame([refresh("i1", dt.datetime(2024, 3, 1, 13), "r1", "Failed", start)],
+                               REFRESH_RECORDS), refresh_dir, "f1")
+    land(spark.createDataFrame([activity("e1", d1, 1)], ACTIVITY_EVENTS), activity_dir, "a1")
+    result = failure_context.run_failure_context(spark, refresh_dir, activity_dir, state,
+                                                 files_per_batch=1)
+    first = {r.refresh_id: r.activity_count for r in failure_context.read_result(spark, result).collect()}
+    assert first == {"r1": 1}
+    # A late event from before the failure and a second fetch of the same failed run.
+    late = activity("e2", d2, 2)
+    late = late[:3] + ("2024-03-01T11:00:00Z",) + late[4:]
+    land(spark.createDataFrame([late], ACTIVITY_EVENTS), activity_dir, "a2")
+    land(spark.createDataFrame([refresh("i1", dt.datetime(2024, 3, 2, 13), "r1", "Failed", start)],
+                               REFRESH_RECORDS), refresh_dir, "f2")
+    failure_context.run_failure_context(spark, refresh_dir, activity_dir, state, files_per_batch=1)
+    rows = failure_context.read_result(spark, result).collect()
+    assert [(r.refresh_id, r.activity_count, r.last_activity_time) for r in rows] == [
+        ("r1", 2, dt.datetime(2024, 3, 1, 11, 0))]
