@@ -110,87 +110,108 @@ def lookup_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- silver ----------------------------------------------------------------------------------
 def silver_capacities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity versions with the renamed name column and the trial-SKU flag."""
     return model(spark, tables_dir).silver_capacities
 
 
 def silver_workspaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workspace versions with the capacity name and trial flag valid when each began."""
     return model(spark, tables_dir).silver_workspaces
 
 
 def silver_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item versions with workspace name, capacity name and trial flag as they stood when each began."""
     return model(spark, tables_dir).silver_items
 
 
 def silver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per audit event (earliest batch wins) with item type, workspace name and failure flag."""
     return model(spark, tables_dir).silver_activity
 
 
 def silver_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh runs with dataset and workspace names, whole-second duration and failure flag."""
     return model(spark, tables_dir).silver_refreshes
 
 
 def silver_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job runs with the current workspace name."""
     return model(spark, tables_dir).silver_job_runs
 
 
 def item_usage_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage snapshots with the change in rolling CU against the item's previous snapshot."""
     return model(spark, tables_dir).item_usage_deltas
 
 
 def daily_capacity_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-second buckets rolled up to one row per SKU and UTC day."""
     return model(spark, tables_dir).daily_capacity_usage
 
 
 def silver_datasources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasource link versions with the current dataset and workspace names."""
     return model(spark, tables_dir).silver_datasources
 
 
 def silver_workspace_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workspace role assignment versions with the current workspace name."""
     return model(spark, tables_dir).silver_workspace_roles
 
 
 def silver_item_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct item share versions with the current item and workspace names."""
     return model(spark, tables_dir).silver_item_shares
 
 
 # -- gold ------------------------------------------------------------------------------------
 def dim_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current capacities with their latest attributes and trial flag."""
     return model(spark, tables_dir).dim_capacity
 
 
 def dim_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current workspaces with capacity link and trial flag (deleted but listed ones included)."""
     return model(spark, tables_dir).dim_workspace
 
 
 def dim_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current item of every type, with no filter on state."""
     return model(spark, tables_dir).dim_item
 
 
 def dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct acting user ids of the activity log, compared exactly."""
     return model(spark, tables_dir).dim_user
 
 
 def dim_date(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The calendar from the earliest observed fact date to 30 days after the latest."""
     return model(spark, tables_dir, as_of).dim_date
 
 
 def dim_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current gateways with name, type and status."""
     return model(spark, tables_dir).dim_gateway
 
 
 def fact_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per deduplicated audit event, keyed to item, user and day."""
     return model(spark, tables_dir).fact_activity
 
 
 def fact_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per refresh run, keyed to the dataset item and start day."""
     return model(spark, tables_dir).fact_refresh
 
 
 def fact_capacity_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item usage snapshot: rolling CU, its delta and operation counts."""
     return model(spark, tables_dir).fact_capacity_consumption
 
 
 def fact_item_job_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per notebook or pipeline run, keyed to item and start day."""
     return model(spark, tables_dir).fact_item_job_history
 
 
@@ -201,31 +222,38 @@ def item_lifecycle(spark: SparkSession, tables_dir: str,
 
 
 def bridge_item_datasource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current edges between semantic models, datasources and gateways."""
     return model(spark, tables_dir).bridge_item_datasource
 
 
 def bridge_workspace_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current workspace-to-principal role edges (groups not expanded)."""
     return model(spark, tables_dir).bridge_workspace_access
 
 
 def bridge_item_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current item-to-principal direct share edges."""
     return model(spark, tables_dir).bridge_item_access
 
 
 # -- forecast --------------------------------------------------------------------------------
 def weekly_capacity_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly CU per SKU on Monday weeks, indexed over observed weeks."""
     return model(spark, tables_dir).weekly_capacity_usage
 
 
 def capacity_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares weekly CU trend per SKU with fit quality and a confidence rating."""
     return model(spark, tables_dir).capacity_trend_fit
 
 
 def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted history plus a 52-week projection per SKU with a 95% band and the weekly limit."""
     return model(spark, tables_dir).capacity_forecast
 
 
 def capacity_planning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per capacity: growth, headroom, projected saturation and confidence."""
     return model(spark, tables_dir).capacity_planning_summary
 
 
@@ -245,54 +273,65 @@ def activity_before_failure(spark: SparkSession, tables_dir: str,
 
 
 def cost_vs_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per item and day: reported rolling CU beside activity and refresh counts."""
     m = model(spark, tables_dir)
     return diagnostics.cost_vs_operations(m.fact_capacity_consumption, m.fact_activity,
                                           m.fact_refresh)
 
 
 def effective_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who can reach each current item, by workspace role or direct share."""
     m = model(spark, tables_dir)
     return diagnostics.effective_access(m.dim_item, m.bridge_workspace_access,
                                         m.bridge_item_access)
 
 
 def gateway_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed refreshes with each gateway their dataset used that day and its status then."""
     m = model(spark, tables_dir)
     return diagnostics.gateway_impact(m.fact_refresh, m.datasource_history, m.gateway_history)
 
 
 def inventory_as_of(spark: SparkSession, tables_dir: str,
                     day: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """The item inventory as it stood on a past day."""
     return diagnostics.inventory_as_of(model(spark, tables_dir).item_history, day)
 
 
 def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each tracked item attribute changed, with old and new values."""
     return diagnostics.attribute_change_log(model(spark, tables_dir).item_history)
 
 
 def access_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each principal gained, lost or changed access to a workspace or item."""
     m = model(spark, tables_dir)
     return diagnostics.access_change_log(m.workspace_role_history, m.item_share_history)
 
 
 def top_cost_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k most expensive usage rows of the latest snapshot."""
     return diagnostics.top_cost_items(model(spark, tables_dir).item_usage_deltas, k)
 
 
 def run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run counts and mean durations by item and outcome, for jobs and refreshes."""
     m = model(spark, tables_dir)
     return diagnostics.run_stats(m.job_log, m.refresh_runs)
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct acting users per day and workspace."""
     return diagnostics.approx_daily_active_users(model(spark, tables_dir).fact_activity)
 
 
 def refresh_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile refresh duration per dataset."""
     return diagnostics.refresh_duration_quantiles(model(spark, tables_dir).fact_refresh)
 
 
 def current_grant_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current workspace roles, item shares and datasource links with names."""
     m = model(spark, tables_dir)
     return diagnostics.current_grant_listing(m.silver_workspace_roles, m.silver_item_shares,
                                              m.silver_datasources)
@@ -300,6 +339,7 @@ def current_grant_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleanup_access_exposure(spark: SparkSession, tables_dir: str,
                             as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Principals still holding access to items marked for clean-up or never used."""
     m = model(spark, tables_dir, as_of)
     access = diagnostics.effective_access(m.dim_item, m.bridge_workspace_access,
                                           m.bridge_item_access)
@@ -307,16 +347,19 @@ def cleanup_access_exposure(spark: SparkSession, tables_dir: str,
 
 
 def workspace_cost_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling CU per workspace in the latest usage snapshot, with its share."""
     m = model(spark, tables_dir)
     return diagnostics.workspace_cost_latest(m.fact_capacity_consumption, m.dim_workspace)
 
 
 def refresh_error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed refreshes grouped by the error code of their payload."""
     return diagnostics.refresh_error_breakdown(model(spark, tables_dir).fact_refresh)
 
 
 # -- report pages ----------------------------------------------------------------------------
 def refresh_kpis(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh page cards: totals, failures, success rate, duration, recency, publishers."""
     m = model(spark, tables_dir, as_of)
     return reports.refresh_kpis(m.fact_refresh, m.fact_activity, as_of)
 
@@ -324,69 +367,84 @@ def refresh_kpis(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_
 def refresh_kpis_by_type(spark: SparkSession, tables_dir: str,
                          item_types: Sequence[str] = ("SemanticModel",),
                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The refresh page cards restricted to items of chosen types."""
     m = model(spark, tables_dir, as_of)
     return reports.refresh_kpis(m.fact_refresh, m.fact_activity, as_of, m.dim_item,
                                 list(item_types))
 
 
 def cost_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost page cards: CU totals, interactive share, CU against base units, costs."""
     return reports.cost_kpis(model(spark, tables_dir).daily_capacity_usage)
 
 
 def planning_kpis(spark: SparkSession, tables_dir: str, capacity_id: str | None = None) -> DataFrame:
+    """Planning page cards, shown only when the selection holds a single value."""
     return reports.planning_kpis(model(spark, tables_dir).capacity_planning_summary, capacity_id)
 
 
 def cleanup_kpis(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Clean-up page cards: tracked items and counts per lifecycle status."""
     return reports.cleanup_kpis(model(spark, tables_dir, as_of).item_lifecycle)
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overview cards: total items and compute, data and presentation counts."""
     return reports.overview_kpis(model(spark, tables_dir).dim_item)
 
 
 def items_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items per type, largest first."""
     return reports.items_by_type(model(spark, tables_dir).dim_item)
 
 
 def cu_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported item CU by item name, largest first (namesakes merge)."""
     m = model(spark, tables_dir)
     return reports.cu_by_item(m.fact_capacity_consumption, m.dim_item)
 
 
 def cu_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total capacity CU per day over all SKUs, in date order."""
     return reports.cu_by_day(model(spark, tables_dir).daily_capacity_usage)
 
 
 def item_cu_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported item CU by date through the date link."""
     return reports.item_cu_by_date(model(spark, tables_dir).fact_capacity_consumption)
 
 
 def forecast_series_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly actual, forecast, band and limit summed over SKUs."""
     return reports.forecast_series_by_week(model(spark, tables_dir).capacity_forecast)
 
 
 def failures_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed refresh count by item name, most failures first."""
     m = model(spark, tables_dir)
     return reports.failures_by_item(m.fact_refresh, m.dim_item)
 
 
 def refresh_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh totals, failures, success rate and duration by item, type and workspace."""
     m = model(spark, tables_dir)
     return reports.refresh_health(m.fact_refresh, m.dim_item, m.dim_workspace)
 
 
 def cleanup_list(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every current item with its last signal, age and status, oldest first."""
     m = model(spark, tables_dir, as_of)
     return reports.cleanup_list(m.item_lifecycle, m.dim_item)
 
 
 def lifecycle_distribution(spark: SparkSession, tables_dir: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Current items per lifecycle status."""
     return reports.lifecycle_distribution(model(spark, tables_dir, as_of).item_lifecycle)
 
 
 def item_type_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item types offered to filter the refresh views."""
     return reports.item_type_options(model(spark, tables_dir).dim_item)
 
 
@@ -396,26 +454,31 @@ def _histories(m: GovernanceModel) -> dict[str, DataFrame]:
 
 
 def version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions against current versions, per kept history."""
     return checks.version_counts(_histories(model(spark, tables_dir)))
 
 
 def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structural faults of every kept history; empty when sound."""
     return checks.history_integrity_check(_histories(model(spark, tables_dir)))
 
 
 def gold_table_counts(spark: SparkSession, tables_dir: str,
                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Row counts of every rebuilt model table."""
     m = model(spark, tables_dir, as_of)
     return checks.table_counts({name: m.gold_table(name) for name in m.GOLD_TABLES})
 
 
 def profile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load profiles by type, state, batch, action, failure and status."""
     m = model(spark, tables_dir)
     return checks.profile_counts(m.dim_item, m.dim_workspace, m.activity_log, m.silver_activity,
                                  m.refresh_log)
 
 
 def usage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and CU per day for the bucket and item usage loads, newest first."""
     m = model(spark, tables_dir)
     return checks.usage_by_day(m.buckets, m.usage_log)
 
@@ -429,3 +492,16 @@ def measure_slice(spark: SparkSession, tables_dir: str, measure: str = "Failed R
     m = model(spark, tables_dir, as_of)
     tables = {name: m.gold_table(name) for name in m.GOLD_TABLES}
     return evaluate(tables, measure, by, filters, use, as_of)
+
+
+def orphaned_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items whose workspace is no longer listed or is deleted, for clean-up."""
+    m = model(spark, tables_dir)
+    return diagnostics.orphaned_items(m.dim_item, m.dim_workspace)
+
+
+def gateway_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly refresh failure rate of the datasets depending on each gateway."""
+    m = model(spark, tables_dir)
+    return diagnostics.gateway_failure_rate(m.fact_refresh, m.datasource_history,
+                                            m.gateway_history)

@@ -124,18 +124,21 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     caps = write("silver", "capacities", silver.silver_capacities(hist["capacity_history"]))
     wss = write("silver", "workspaces", silver.silver_workspaces(hist["workspace_history"], caps))
     items = write("silver", "items", silver.silver_items(hist["item_history"], wss))
+    # Pending batches and new keys only. A batch whose events were all re-deliveries
+    # leaves no row behind, so it looks pending again on the next run; inserting only
+    # event ids the stored table lacks keeps one row per event however often that happens.
     done_act = read_target(spark, path("silver", "activity"),
                            silver.silver_activity(act, items).schema)
-    silver.silver_activity(act, items, done_act).write.mode("append").parquet(
-        path("silver", "activity"))
+    append_new_keys(spark, silver.silver_activity(act, items, done_act),
+                    path("silver", "activity"), ["event_id"])
     done_ref = read_target(spark, path("silver", "refreshes"),
                            silver.silver_refreshes(refreshes, items).schema)
-    silver.silver_refreshes(refreshes, items, done_ref).write.mode("append").parquet(
-        path("silver", "refreshes"))
+    append_new_keys(spark, silver.silver_refreshes(refreshes, items, done_ref),
+                    path("silver", "refreshes"), ["refresh_id"])
     done_jobs = read_target(spark, path("silver", "job_runs"),
                             silver.silver_job_runs(jobs_log, hist["workspace_history"]).schema)
-    silver.silver_job_runs(jobs_log, hist["workspace_history"], done_jobs).write.mode(
-        "append").parquet(path("silver", "job_runs"))
+    append_new_keys(spark, silver.silver_job_runs(jobs_log, hist["workspace_history"], done_jobs),
+                    path("silver", "job_runs"), ["job_id"])
     s_act = spark.read.parquet(path("silver", "activity"))
     s_ref = spark.read.parquet(path("silver", "refreshes"))
     s_jobs = spark.read.parquet(path("silver", "job_runs"))

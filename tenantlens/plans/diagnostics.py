@@ -275,3 +275,50 @@ def refresh_error_breakdown(refreshes: DataFrame) -> DataFrame:
     return failures.groupBy("error_code").agg(
         F.count(F.lit(1)).alias("failed_refreshes"),
         F.countDistinct("item_id").alias("datasets"), F.max("start_time").alias("last_failure"))
+
+
+def orphaned_items(items: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """Current items whose workspace has no current version or is in state ``Deleted``.
+
+    Both inputs hold one row per current key, so the join is one-to-one at most.
+    """
+    ws = workspaces.select("workspace_id", F.col("state").alias("workspace_state"),
+                           F.lit(True).alias("_listed"))
+    joined = items.select("item_id", "item_name", "item_type", "workspace_id").join(
+        ws, "workspace_id", "left")
+    reason = (F.when(F.col("_listed").isNull(), F.lit("workspace_missing"))
+              .when(F.col("workspace_state") == "Deleted", F.lit("workspace_deleted")))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("item_id", "item_name", "item_type", "workspace_id", "workspace_state",
+                    "reason"))
+
+
+def gateway_failure_rate(refreshes: DataFrame, datasource_history: DataFrame,
+                         gateway_history: DataFrame) -> DataFrame:
+    """Per gateway and Monday week: refreshes of datasets that used the gateway on the
+    refresh day, the failed ones, and the failure rate in percent.
+
+    A refresh counts once per gateway even when several of its datasources use it.
+    Refreshes are first reduced to one row per dataset, day and outcome, so the join with
+    the datasource versions moves counts, not runs.
+    """
+    per_day = (refreshes.where(F.col("start_time").isNotNull())
+               .groupBy("item_id", F.to_date("start_time").alias("_d"))
+               .agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.col("is_failure")).alias("failed")))
+    links = (datasource_history.where(F.col("gateway_id").isNotNull())
+             .select(F.col("dataset_id").alias("_ds"), "gateway_id",
+                     F.col("valid_from").alias("_l_valid_from"),
+                     F.col("valid_to").alias("_l_valid_to")))
+    used = per_day.join(links, (F.col("item_id") == F.col("_ds")) & valid_at(F.col("_d"), "_l_"))
+    # One row per dataset, day and gateway, however many datasources share the gateway.
+    used = used.groupBy("gateway_id", "item_id", "_d").agg(F.max("runs").alias("runs"),
+                                                            F.max("failed").alias("failed"))
+    week = F.date_trunc("week", F.col("_d")).cast("date")
+    weekly = used.groupBy("gateway_id", week.alias("week_start_date")).agg(
+        F.sum("runs").alias("refreshes"), F.sum("failed").alias("failed_refreshes"))
+    names = current_versions(gateway_history).select("gateway_id",
+                                                      F.col("display_name").alias("gateway_name"))
+    return weekly.join(names, "gateway_id", "left").select(
+        "gateway_id", "gateway_name", "week_start_date", "refreshes", "failed_refreshes",
+        (F.try_divide(F.col("failed_refreshes"), F.col("refreshes")) * 100).cast("double")
+        .alias("failure_rate_pct"))
