@@ -9,7 +9,7 @@ __all__ = [
     "GOOD", "WARNING", "BAD", "NEUTRAL", "parse_utc_timestamp", "first_non_empty",
     "contains_fail", "equals_failed", "trial_sku", "canonical_json", "unwrap_json_string",
     "json_field", "whole_seconds_between", "null_safe_differs", "status_color_failed",
-    "status_color_rate", "confidence_color", "same_value_or_null",
+    "status_color_rate", "confidence_color", "same_value_or_null", "exact_sum", "exact_avg",
 ]
 
 # Report status colours: good, warning, bad and neutral.
@@ -107,3 +107,23 @@ def same_value_or_null(col: str) -> Column:
     """Aggregate: the value when every selected row holds the same non-NULL value."""
     c = F.col(col)
     return F.when((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)), F.min(c))
+
+
+# Scale of the exact sums: CU figures carry four decimals, so six keep them exactly.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
+def exact_sum(col: str | Column) -> Column:
+    """Sum of doubles computed exactly (as decimals) and converted once to double.
+
+    A double sum depends on the order rows are added, which depends on partitioning; the
+    decimal sum does not, so totals are identical across runs, cluster sizes and engines.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_avg(col: str | Column) -> Column:
+    """Mean of the non-NULL values from the exact sum; NULL when there are none."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))

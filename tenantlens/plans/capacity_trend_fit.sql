@@ -6,7 +6,7 @@ WITH buckets AS (
     WHERE rn = 1
 ),
 daily AS (
-    SELECT sku, CAST(window_start_time AS DATE) AS date_id, sum(cus) AS sum_cu,
+    SELECT sku, CAST(window_start_time AS DATE) AS date_id, CAST(sum(CAST(cus AS DECIMAL(38,6))) AS DOUBLE) AS sum_cu,
            first(base_capacity_units ORDER BY window_start_time, base_capacity_units) AS base
     FROM buckets
     GROUP BY 1, 2
@@ -15,11 +15,11 @@ weekly AS (
     SELECT sku, week_start_date, cu_actual, base,
            row_number() OVER (PARTITION BY sku ORDER BY week_start_date) - 1 AS x
     FROM (SELECT sku, CAST(date_trunc('week', date_id) AS DATE) AS week_start_date,
-                 sum(sum_cu) AS cu_actual, max(base) AS base
+                 CAST(sum(CAST(sum_cu AS DECIMAL(38,6))) AS DOUBLE) AS cu_actual, max(base) AS base
           FROM daily GROUP BY 1, 2)
 ),
 sums AS (
-    SELECT sku, count(*) AS n, sum(x) AS sx, sum(cu_actual) AS sy, sum(x * cu_actual) AS sxy,
+    SELECT sku, count(*) AS n, sum(x) AS sx, CAST(sum(CAST(cu_actual AS DECIMAL(38,6))) AS DOUBLE) AS sy, sum(x * cu_actual) AS sxy,
            sum(x * x) AS sxx, max(week_start_date) AS last_week_start, max(base) AS base
     FROM weekly GROUP BY sku
 ),

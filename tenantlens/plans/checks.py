@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import exact_sum
 from tenantlens.operators.history import integrity_faults
 from tenantlens.plans.histories import SPECS
 
@@ -64,9 +65,9 @@ def profile_counts(items: DataFrame, workspaces: DataFrame, activity_log: DataFr
 def usage_by_day(buckets: DataFrame, usage_log: DataFrame) -> DataFrame:
     """Row count and total CU per day for the bucket and item usage loads, newest first."""
     b = buckets.groupBy(F.to_date("window_start_time").alias("usage_date")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("cus").alias("total_cu")).select(
+        F.count(F.lit(1)).alias("row_count"), exact_sum("cus").alias("total_cu")).select(
         F.lit("buckets").alias("source"), "usage_date", "row_count", "total_cu")
     u = usage_log.groupBy(F.col("ingestion_date").alias("usage_date")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.sum("sum_cu").alias("total_cu")).select(
+        F.count(F.lit(1)).alias("row_count"), exact_sum("sum_cu").alias("total_cu")).select(
         F.lit("item_usage").alias("source"), "usage_date", "row_count", "total_cu")
     return b.unionByName(u).orderBy(F.col("usage_date").desc(), "source")

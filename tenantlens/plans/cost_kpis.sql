@@ -6,19 +6,24 @@ WITH buckets AS (
     WHERE rn = 1
 ),
 daily AS (
-    SELECT sku, CAST(window_start_time AS DATE) AS date_id, sum(cus) AS sum_cu, avg(cus) AS avg_cu,
-           avg(interactive) AS avg_interactive, avg(background) AS avg_background,
+    SELECT sku, CAST(window_start_time AS DATE) AS date_id, CAST(sum(CAST(cus AS DECIMAL(38,6))) AS DOUBLE) AS sum_cu,
+           CAST(sum(CAST(cus AS DECIMAL(38,6))) AS DOUBLE) / count(cus) AS avg_cu,
+           CAST(sum(CAST(interactive AS DECIMAL(38,6))) AS DOUBLE) / count(interactive) AS avg_interactive,
+           CAST(sum(CAST(background AS DECIMAL(38,6))) AS DOUBLE) / count(background) AS avg_background,
            first(base_capacity_units ORDER BY window_start_time, base_capacity_units) AS base
     FROM buckets
     GROUP BY 1, 2
 ),
 latest AS (
-    SELECT sum(avg_interactive) AS i, sum(avg_background) AS b
+    SELECT CAST(sum(CAST(avg_interactive AS DECIMAL(38,6))) AS DOUBLE) AS i,
+           CAST(sum(CAST(avg_background AS DECIMAL(38,6))) AS DOUBLE) AS b
     FROM daily WHERE date_id = (SELECT max(date_id) FROM daily)
 ),
 totals AS (
-    SELECT sum(sum_cu) AS total_cu, avg(sum_cu) AS avg_daily_cu,
-           CASE WHEN avg(base) <> 0 THEN avg(avg_cu) / avg(base) * 100 END AS cu_pct_of_base
+    SELECT CAST(sum(CAST(sum_cu AS DECIMAL(38,6))) AS DOUBLE) AS total_cu,
+           CAST(sum(CAST(sum_cu AS DECIMAL(38,6))) AS DOUBLE) / count(sum_cu) AS avg_daily_cu,
+           CASE WHEN avg(base) <> 0
+                THEN (CAST(sum(CAST(avg_cu AS DECIMAL(38,6))) AS DOUBLE) / count(avg_cu)) / avg(base) * 100 END AS cu_pct_of_base
     FROM daily
 ),
 shares AS (SELECT CASE WHEN i + b <> 0 THEN i / (i + b) * 100 END AS interactive_pct FROM latest)

@@ -27,7 +27,7 @@ stacked AS (
     UNION ALL SELECT item_id, date_id, NULL, 1, 0, 0 FROM events
     UNION ALL SELECT item_id, date_id, NULL, 0, 1, CASE WHEN is_failure THEN 1 ELSE 0 END FROM runs
 )
-SELECT item_id, date_id, sum(cu) AS cu_14d, CAST(sum(a) AS BIGINT) AS activity_count,
+SELECT item_id, date_id, CAST(sum(CAST(cu AS DECIMAL(38,6))) AS DOUBLE) AS cu_14d, CAST(sum(a) AS BIGINT) AS activity_count,
        CAST(sum(r) AS BIGINT) AS refresh_count, CAST(sum(f) AS BIGINT) AS failed_refresh_count
 FROM stacked
 WHERE item_id IS NOT NULL AND date_id IS NOT NULL

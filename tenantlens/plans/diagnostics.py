@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.columns import json_field
+from tenantlens.functions.columns import exact_sum, json_field
 from tenantlens.operators.history import change_log, current_versions, state_as_of, valid_at
 from tenantlens.operators.temporal import lookback_summary, point_in_time_join
 from tenantlens.sources.lookups import failed_responses
@@ -52,7 +52,7 @@ def cost_vs_operations(consumption: DataFrame, activity: DataFrame,
     stacked = cu.unionByName(act).unionByName(ref).where(
         F.col("item_id").isNotNull() & F.col("date_id").isNotNull())
     return stacked.groupBy("item_id", "date_id").agg(
-        F.sum("cu").alias("cu_14d"), F.sum("a").alias("activity_count"),
+        exact_sum("cu").alias("cu_14d"), F.sum("a").alias("activity_count"),
         F.sum("r").alias("refresh_count"), F.sum("f").alias("failed_refresh_count"))
 
 
@@ -258,9 +258,9 @@ def workspace_cost_latest(consumption: DataFrame, workspaces: DataFrame) -> Data
     """Rolling 14-day CU per workspace in the latest usage snapshot, with its share."""
     latest = consumption.agg(F.max("date_id").alias("_latest"))
     rows = consumption.join(F.broadcast(latest), F.col("date_id") == F.col("_latest"))
-    per_ws = rows.groupBy("workspace_id").agg(F.sum("sum_cu").alias("total_cu"),
+    per_ws = rows.groupBy("workspace_id").agg(exact_sum("sum_cu").alias("total_cu"),
                                                F.countDistinct("item_id").alias("item_count"))
-    tenant = per_ws.agg(F.sum("total_cu").alias("_tenant_cu"))
+    tenant = per_ws.agg(exact_sum("total_cu").alias("_tenant_cu"))
     named = (per_ws.join(workspaces.select("workspace_id", "workspace_name"), "workspace_id", "left")
              .crossJoin(F.broadcast(tenant)))
     return named.select("workspace_id", "workspace_name", "total_cu", "item_count",

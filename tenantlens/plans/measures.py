@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import exact_avg, exact_sum
 from tenantlens.functions.columns import (confidence_color, same_value_or_null,
                                           status_color_failed, status_color_rate)
 from tenantlens.plans.reports import (COMPUTE_TYPES, DATA_TYPES, MONTHLY_COST_USD,
@@ -58,7 +59,7 @@ def _success_rate() -> Column:
 
 
 def _pct_of_base() -> Column:
-    return (F.try_divide(F.avg("avg_cu"), F.avg("base_capacity_units")) * 100).cast("double")
+    return (F.try_divide(exact_avg("avg_cu"), F.avg("base_capacity_units")) * 100).cast("double")
 
 
 def _status(value: str) -> Column:
@@ -91,10 +92,11 @@ MEASURES: dict[str, Measure] = {m.name: m for m in [
     Measure("Data", "dim_item", lambda _: F.count_if(F.col("item_type").isin(*DATA_TYPES))),
     Measure("Presentation", "dim_item",
             lambda _: F.count_if(F.col("item_type").isin(*PRESENTATION_TYPES))),
-    Measure("Total CU (Item Trend)", "fact_capacity_consumption", lambda _: F.sum("sum_cu")),
-    Measure("Total CU", "fact_capacity_utilization", lambda _: F.sum("sum_cu")),
-    Measure("Total CU (Item, by Date)", "fact_capacity_consumption", lambda _: F.sum("sum_cu")),
-    Measure("Avg Daily CU", "fact_capacity_utilization", lambda _: F.avg("sum_cu")),
+    Measure("Total CU (Item Trend)", "fact_capacity_consumption", lambda _: exact_sum("sum_cu")),
+    Measure("Total CU", "fact_capacity_utilization", lambda _: exact_sum("sum_cu")),
+    Measure("Total CU (Item, by Date)", "fact_capacity_consumption",
+            lambda _: exact_sum("sum_cu")),
+    Measure("Avg Daily CU", "fact_capacity_utilization", lambda _: exact_avg("sum_cu")),
     Measure("Interactive %", "fact_capacity_utilization", lambda _: F.lit(None)),
     Measure("Background %", "fact_capacity_utilization", lambda _: F.lit(None)),
     Measure("CU % of Base", "fact_capacity_utilization", lambda _: _pct_of_base()),
@@ -193,8 +195,8 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
     as_of_col = (lambda _: F.lit(as_of).cast("date"))
 
     if measure in ("Interactive %", "Background %"):
-        per_day = rows.groupBy(*keys, "date_id").agg(F.sum("avg_interactive").alias("_i"),
-                                                       F.sum("avg_background").alias("_b"))
+        per_day = rows.groupBy(*keys, "date_id").agg(exact_sum("avg_interactive").alias("_i"),
+                                                       exact_sum("avg_background").alias("_b"))
         names = [r.split(".", 1)[1] for r in by]
         latest = per_day.groupBy(*names).agg(F.max_by(F.struct("_i", "_b"), "date_id").alias("_l"))
         inter = (F.try_divide(F.col("_l._i"), F.col("_l._i") + F.col("_l._b")) * 100).cast("double")

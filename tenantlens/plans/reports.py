@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantlens.functions.columns import EXACT_SUM_TYPE, exact_avg, exact_sum
 from tenantlens.functions.columns import (confidence_color, same_value_or_null,
                                           status_color_failed, status_color_rate)
 
@@ -70,10 +71,10 @@ def cost_kpis(daily: DataFrame, monthly_cost: float = MONTHLY_COST_USD) -> DataF
     ``cu_pct_of_base`` divides mean CU per 30-second bucket by mean base units per second,
     as the page defines it; idle cost is not clamped.
     """
-    totals = daily.agg(F.sum("sum_cu").alias("total_cu"), F.avg("sum_cu").alias("avg_daily_cu"),
-                       F.avg("avg_cu").alias("_m_cu"), F.avg("base_capacity_units").alias("_m_base"))
-    per_day = daily.groupBy("date_id").agg(F.sum("avg_interactive").alias("i"),
-                                            F.sum("avg_background").alias("b"))
+    totals = daily.agg(exact_sum("sum_cu").alias("total_cu"), exact_avg("sum_cu").alias("avg_daily_cu"),
+                       exact_avg("avg_cu").alias("_m_cu"), F.avg("base_capacity_units").alias("_m_base"))
+    per_day = daily.groupBy("date_id").agg(exact_sum("avg_interactive").alias("i"),
+                                            exact_sum("avg_background").alias("b"))
     latest = per_day.agg(F.max_by(F.struct("i", "b"), "date_id").alias("_l"))
     both = totals.crossJoin(latest)
     inter = (F.try_divide(F.col("_l.i"), F.col("_l.i") + F.col("_l.b")) * 100).cast("double")
@@ -129,25 +130,26 @@ def cu_by_item(consumption: DataFrame, items: DataFrame) -> DataFrame:
     The fact is reduced to one row per item before the name lookup, so the join moves
     one row per item however many snapshots an item has.
     """
-    per_item = consumption.groupBy("item_id").agg(F.sum("sum_cu").alias("cu"))
+    per_item = consumption.groupBy("item_id").agg(
+        F.sum(F.col("sum_cu").cast(EXACT_SUM_TYPE)).alias("cu"))
     named = per_item.join(items.select("item_id", "item_name"), "item_id", "left")
-    return (named.groupBy("item_name").agg(F.sum("cu").alias("total_cu"))
+    return (named.groupBy("item_name").agg(F.sum("cu").cast("double").alias("total_cu"))
             .orderBy(F.col("total_cu").desc_nulls_last(), F.col("item_name").asc_nulls_first()))
 
 
 def cu_by_day(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("date_id").agg(F.sum("sum_cu").alias("total_cu")).orderBy("date_id")
+    return daily.groupBy("date_id").agg(exact_sum("sum_cu").alias("total_cu")).orderBy("date_id")
 
 
 def item_cu_by_date(consumption: DataFrame) -> DataFrame:
-    return (consumption.groupBy("date_id").agg(F.sum("sum_cu").alias("total_cu"))
+    return (consumption.groupBy("date_id").agg(exact_sum("sum_cu").alias("total_cu"))
             .orderBy("date_id"))
 
 
 def forecast_series_by_week(forecast: DataFrame) -> DataFrame:
     cols = ["cu_actual", "cu_forecast", "cu_forecast_lower", "cu_forecast_upper",
             "capacity_weekly_cu_limit"]
-    return (forecast.groupBy("week_start_date").agg(*[F.sum(c).alias(c) for c in cols])
+    return (forecast.groupBy("week_start_date").agg(*[exact_sum(c).alias(c) for c in cols])
             .orderBy("week_start_date"))
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantlens.functions.columns import contains_fail, trial_sku, whole_seconds_between
+from tenantlens.functions.columns import (contains_fail, exact_avg, exact_sum, trial_sku,
+                                          whole_seconds_between)
 from tenantlens.operators.incremental import first_sighting, pending_batches
 from tenantlens.operators.temporal import lookup_current, point_in_time_join
 from tenantlens.sources.ingest import ACTIVITY_COLUMNS
@@ -140,9 +141,9 @@ def daily_capacity_usage(buckets: DataFrame) -> DataFrame:
     day = F.to_date("window_start_time")
     return buckets.groupBy("sku", day.alias("date_id")).agg(
         F.count(F.lit(1)).alias("buckets_captured"),
-        F.sum("cus").alias("sum_cu"), F.avg("cus").alias("avg_cu"), F.max("cus").alias("max_cu"),
-        F.avg("interactive").alias("avg_interactive"),
-        F.avg("background").alias("avg_background"),
+        exact_sum("cus").alias("sum_cu"), exact_avg("cus").alias("avg_cu"),
+        F.max("cus").alias("max_cu"), exact_avg("interactive").alias("avg_interactive"),
+        exact_avg("background").alias("avg_background"),
         F.max("interactive_delay_pct").alias("max_interactive_delay_pct"),
         F.max("interactive_rejection_pct").alias("max_interactive_rejection_pct"),
         F.max("background_rejection_pct").alias("max_background_rejection_pct"),

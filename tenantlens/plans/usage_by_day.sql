@@ -15,7 +15,7 @@ usage AS (
     FROM item_usage
 )
 SELECT 'buckets' AS source, CAST(window_start_time AS DATE) AS usage_date, count(*) AS row_count,
-       sum(cus) AS total_cu
+       CAST(sum(CAST(cus AS DECIMAL(38,6))) AS DOUBLE) AS total_cu
 FROM buckets GROUP BY 2
 UNION ALL
-SELECT 'item_usage', snapshot_date, count(*), sum(sum_cu) FROM usage GROUP BY 2
+SELECT 'item_usage', snapshot_date, count(*), CAST(sum(CAST(sum_cu AS DECIMAL(38,6))) AS DOUBLE) FROM usage GROUP BY 2

@@ -6,14 +6,14 @@ WITH buckets AS (
     WHERE rn = 1
 ),
 daily AS (
-    SELECT sku, CAST(window_start_time AS DATE) AS date_id, sum(cus) AS sum_cu,
+    SELECT sku, CAST(window_start_time AS DATE) AS date_id, CAST(sum(CAST(cus AS DECIMAL(38,6))) AS DOUBLE) AS sum_cu,
            first(base_capacity_units ORDER BY window_start_time, base_capacity_units) AS base
     FROM buckets
     GROUP BY 1, 2
 ),
 weekly AS (
     SELECT sku, CAST(date_trunc('week', date_id) AS DATE) AS week_start_date,
-           sum(sum_cu) AS cu_actual, max(base) AS base_capacity_units
+           CAST(sum(CAST(sum_cu AS DECIMAL(38,6))) AS DOUBLE) AS cu_actual, max(base) AS base_capacity_units
     FROM daily
     GROUP BY 1, 2
 )
