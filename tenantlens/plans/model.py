@@ -178,7 +178,10 @@ class GovernanceModel:
 
     @cached_property
     def dim_item(self) -> DataFrame:
-        return gold.dim_item(self.silver_items)
+        # The dimension carries no enriched names, and each item version meets at most
+        # one workspace version, so the current item versions give the same rows without
+        # the silver as-of joins.
+        return gold.dim_item(self.item_history)
 
     @cached_property
     def dim_user(self) -> DataFrame:
