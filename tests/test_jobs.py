@@ -16,8 +16,7 @@ NAMES = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs
 
 @pytest.fixture(scope="module")
 def odd(data_root):
-    return os.path.join(data_root, "..", "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    return os.path.join(data_root, "odd")
 
 
 @pytest.mark.parametrize("name", NAMES)
