@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tenantlens.plans import silver
 from tenantlens.sources import ingest
 from tenantlens.sources.tables import ACTIVITY_EVENTS, CU_BUCKETS
@@ -65,7 +63,7 @@ def test_daily_usage_stream_counts_late_buckets_once(spark, scratch):
         spark.createDataFrame(first + later, CU_BUCKETS)))
     assert {tuple(r) for r in batch.collect()} == {
         tuple(r) for r in cu_daily.read_daily(spark, daily).collect()}
-    assert stored(spark, store, batch.schema).count() >= 0
+    assert stored(spark, store, batch.schema).count() == 4
 
 
 def refresh(ds, fetched_at, req, status, start):
