@@ -52,7 +52,8 @@ class GovernanceModel:
         rebuilding them; each action still reads and computes everything afresh. A new
         landing changes a table's modification time and so yields a new model.
         """
-        key = (id(spark), tables_dir, as_of, table_versions(spark, tables_dir))
+        key = (spark.sparkContext.applicationId, id(spark), tables_dir, as_of,
+               table_versions(spark, tables_dir))
         found = cls._reusable.pop(key, None) or cls(spark, tables_dir, as_of)
         cls._reusable[key] = found
         while len(cls._reusable) > cls.REUSE_LIMIT:
