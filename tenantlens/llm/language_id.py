@@ -177,9 +177,11 @@ def learn(labelled: DataFrame, per_language: int = 400) -> CharModels | None:
     rows. One in five only sets how sure a score is and from where on a text is rejected.
     Returns None if there is no text with a language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (labelled.select("lang", "text").where("lang is not null and text is not null")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language))
+    known = labelled.select("lang", "text", F.xxhash64("text").alias("hash")).where("lang is not null and text is not null")
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = known.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    # at most per_language hashes of each language go to every task; copies of a text count once
+    rows = known.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash", "rank").agg(F.first("text").alias("text"))
     fit = rows.where("rank % 5 <> 0")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
