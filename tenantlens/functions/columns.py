@@ -19,9 +19,11 @@ GOOD, WARNING, BAD, NEUTRAL = "#45B499", "#DCB35A", "#C76A5F", "#A89C86"
 def parse_utc_timestamp(text: Column | str) -> Column:
     """ISO-8601 UTC text (with or without fractional seconds) to a timestamp.
 
-    Null, empty or unparseable text gives NULL instead of an error.
+    Null, empty or unparseable text gives NULL instead of an error, and so does a time
+    without a date, which Spark alone would place on the current day.
     """
-    return F.try_to_timestamp(F.col(text) if isinstance(text, str) else text)
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text))
 
 
 def first_non_empty(*cols: str | Column) -> Column:

@@ -180,11 +180,14 @@ def run_stats(jobs: DataFrame, refreshes: DataFrame) -> DataFrame:
         F.avg("duration_seconds").alias("avg_duration_seconds"))
 
 
-def approx_daily_active_users(activity: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct acting users per day and workspace (HyperLogLog++ sketches,
-    merged across partitions, so a busy day never gathers its user ids in one place)."""
+def approx_daily_active_users(activity: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct acting users per day and workspace.
+
+    The sketches list small sets and count them nearly exactly; they are merged across
+    partitions, so a busy day never gathers its user ids in one place."""
     return activity.where(F.col("date_id").isNotNull()).groupBy("date_id", "workspace_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)), F.lit(0))
+        .cast("long").alias("approx_users"),
         F.count(F.lit(1)).alias("event_count"))
 
 

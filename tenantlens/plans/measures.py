@@ -160,13 +160,14 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
     use = tuple(use) + IMPLIED_LINKS.get(measure, ())
     out_name = measure_column_name(measure)
 
-    def attach(df: DataFrame, refs: Sequence[str], strict: bool) -> tuple[DataFrame, dict]:
+    def attach(df: DataFrame, needed: Sequence[str], optional: Sequence[str]) -> tuple[DataFrame, dict]:
+        """Join every dimension on the way to the attributes once, and name their columns."""
         names, joined = {}, set()
-        for ref in refs:
+        for ref in dict.fromkeys([*needed, *optional]):
             dim, col = ref.split(".", 1)
             path = _path(m.table, dim, use)
             if path is None:
-                if strict:
+                if ref in needed:
                     raise ValueError(f"{measure}: {dim} does not reach {m.table}")
                 continue
             for src, dst in path:
@@ -184,14 +185,13 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
     base = tables[m.table]
     if m.table.startswith("dim_"):
         base = base.select(*base.columns, *[F.col(c).alias(f"{m.table}__{c}") for c in base.columns])
-    rows, filter_cols = attach(base, list(filters), strict=False)
-    for ref, values in filters.items():
-        if ref in filter_cols:
-            rows = rows.where(F.col(filter_cols[ref]).isin(*values))
     if m.scope == "all":
-        rows = tables[m.table]
-    rows, group_cols = attach(rows, list(by), strict=True)
-    keys = [F.col(group_cols[r]).alias(r.split(".", 1)[1]) for r in by]
+        filters = {}
+    rows, attached = attach(base, list(by), list(filters))
+    for ref, values in filters.items():
+        if ref in attached:
+            rows = rows.where(F.col(attached[ref]).isin(*values))
+    keys = [F.col(attached[r]).alias(r.split(".", 1)[1]) for r in by]
     as_of_col = (lambda _: F.lit(as_of).cast("date"))
 
     if measure in ("Interactive %", "Background %"):

@@ -91,13 +91,14 @@ def normalize_job_runs(raw: DataFrame) -> DataFrame:
 def normalize_item_usage(raw: DataFrame) -> DataFrame:
     """Per-item usage snapshots with lower-cased item and workspace ids.
 
-    Values are rolling 14-day totals and must not be summed across snapshot dates.
+    Values are rolling 14-day totals and must not be summed across snapshot dates. Rows
+    equal in every column count once; rows that differ in the case of an id both stay.
     """
-    return raw.select(
+    return raw.distinct().select(
         F.lower("item_id").alias("item_id"), "artifact_kind",
         F.lower("workspace_id").alias("workspace_id"), "premium_capacity_id", "billing_type",
         *ITEM_USAGE_DOUBLES, *ITEM_USAGE_LONGS,
-        F.col("snapshot_date").alias("ingestion_date")).distinct()
+        F.col("snapshot_date").alias("ingestion_date"))
 
 
 BUCKET_COLUMNS = ("capacity_id", "sku", *CU_BUCKET_TIMES, *CU_BUCKET_LONGS, *CU_BUCKET_DOUBLES,

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tenantlens.functions.columns import parse_utc_timestamp
 from tenantlens.sources import ingest
 from tenantlens.sources.tables import (ACTIVITY_EVENTS, ITEM_USAGE, JOB_RUNS, REFRESH_RECORDS,
                                        SchemaMismatch, read_raw, validate_schema)
@@ -76,8 +77,9 @@ def test_failure_flags(spark):
 def test_usage_ids_lower_cased(spark):
     rows = [("ITEM-A", B1, "Report", "WS-1", "CAP-X", "Billable", *[1.0] * 6, *[1] * 8),
             ("item-a", B1, "Report", "ws-1", "CAP-X", "Billable", *[1.0] * 6, *[1] * 8)]
-    got = ingest.normalize_item_usage(spark.createDataFrame(rows, ITEM_USAGE)).collect()
-    assert len(got) == 1 and got[0].item_id == "item-a" and got[0].premium_capacity_id == "CAP-X"
+    got = ingest.normalize_item_usage(spark.createDataFrame(rows + rows[:1], ITEM_USAGE)).collect()
+    assert len(got) == 2 and {r.item_id for r in got} == {"item-a"}
+    assert got[0].item_id == "item-a" and got[0].premium_capacity_id == "CAP-X"
 
 
 def test_all_null_and_missing_columns_load(spark, scratch):
@@ -99,3 +101,9 @@ def test_empty_input_gives_typed_empty_tables(spark):
     assert ingest.normalize_refreshes(spark.createDataFrame([], REFRESH_RECORDS)).count() == 0
     typed = ingest.normalize_activity(spark.createDataFrame([], ACTIVITY_EVENTS))
     assert typed.count() == 0 and dict(typed.dtypes)["creation_time"] == "timestamp"
+
+
+def test_time_without_a_date_is_null(spark):
+    rows = spark.createDataFrame([("10:00",), ("T10",), ("2024-01-02T03:04:05Z",), ("",), (None,)], "t string")
+    got = [r[0] for r in rows.select(parse_utc_timestamp("t")).collect()]
+    assert [g is None for g in got] == [True, True, False, True, True]

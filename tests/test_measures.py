@@ -84,3 +84,12 @@ def test_refresh_cards_on_empty_input(spark):
     row = refresh_kpis(empty, t["fact_activity"], dt.date(2024, 7, 1)).collect()[0]
     assert (row.total_refreshes, row.failed_refreshes, row.success_rate_pct) == (0, 0, None)
     assert row.failed_color == "#45B499" and row.success_color == "#C76A5F"
+
+
+def test_filter_and_grouping_share_a_dimension(spark):
+    got = measure_slice(model(spark), "Total Refreshes", by=["dim_item.item_name"],
+                        filters={"dim_item.item_type": ["SemanticModel"]}).collect()
+    assert [tuple(r) for r in got] == [("Sales", 2)]
+    got = measure_slice(model(spark), "Success Rate %", by=["dim_workspace.workspace_name"],
+                        filters={"dim_item.item_type": ["SemanticModel"]}).collect()
+    assert [tuple(r) for r in got] == [("Finance", 50.0)]
