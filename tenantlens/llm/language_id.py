@@ -195,7 +195,9 @@ def learn(labelled: DataFrame, per_language: int = 400) -> CharModels | None:
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": list(grams), "n": list(grams.values())})
 
     counts: dict[str, Counter] = {}
-    grams = fit.select("lang", "text").mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    # the sample is bounded: a few tasks count it, and hand over few repeats of an n-gram
+    grams = fit.select("lang", "text").coalesce(8).mapInArrow(count, "lang string, gram string, n long")
+    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     for lang, gram, n in grams.toPandas().itertuples(index=False):
         counts.setdefault(lang, Counter())[gram] = int(n)
     if not counts:
