@@ -33,7 +33,6 @@ def _parts(text: Column) -> tuple[Column, Column]:
 
 def candidates(cut: DataFrame, path: str) -> DataFrame:
     """One row per candidate of ``cut`` (``row``, ``number``, ``between``, ``values``)."""
-    each = cut.select("row", "number", "between", F.posexplode("values").alias("position", "value"))
     before = F.aggregate(F.slice("between", 1, F.col("position") + 1), F.lit(0), lambda n, part: n + F.length(part))
     earlier = F.aggregate(F.slice("values", 1, F.col("position")), F.lit(0), lambda n, part: n + F.length(part))
     each = cut.select("row", "number", "between", "values", F.posexplode("values").alias("position", "value"))
