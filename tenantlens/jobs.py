@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantlens.plans import checks, diagnostics, reports
+from tenantlens.plans import checks, diagnostics, reports, reviews
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.sources.ingest import previous_day
 
@@ -25,7 +25,7 @@ HISTORY_NAMES = ("capacity_history", "workspace_history", "item_history", "gatew
 
 
 def model(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> GovernanceModel:
-    """The model over a folder, reused while its raw tables are unchanged."""
+    """The model over a folder, read anew for every job."""
     return GovernanceModel(spark, tables_dir, as_of)
 
 
@@ -505,3 +505,38 @@ def gateway_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
     return diagnostics.gateway_failure_rate(m.fact_refresh, m.datasource_history,
                                             m.gateway_history)
+
+
+# -- reviews ---------------------------------------------------------------------------------
+def capacity_throttling_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a capacity delayed or rejected interactive use, to explain slow reports."""
+    m = model(spark, tables_dir)
+    return reviews.throttled_days(m.raw("cu_buckets"), m.raw("fleet_cu_buckets"))
+
+
+def refresh_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dataset's consecutive failed refreshes, with the time to recovery."""
+    return reviews.refresh_outages(model(spark, tables_dir).fact_refresh)
+
+
+def item_access_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct shares that differ from the principal's workspace role, to spot over-sharing."""
+    m = model(spark, tables_dir)
+    return reviews.access_drift(m.dim_item, m.item_share_history, m.workspace_role_history)
+
+
+def unused_access_review(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every user's roles and shares with their last use, to withdraw what nobody uses."""
+    m = model(spark, tables_dir, as_of)
+    return reviews.unused_access(m.bridge_workspace_access, m.bridge_item_access, m.fact_activity, as_of)
+
+
+def model_relationship_check(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows without a partner and repeated keys, for every link of the report model."""
+    m = model(spark, tables_dir, as_of)
+    return reviews.relationship_check({name: m.gold_table(name) for name in m.GOLD_TABLES})
+
+
+def workspaces_by_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current workspaces end with the trials."""
+    return reviews.workspaces_by_trial(model(spark, tables_dir).silver_workspaces)

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Below a table of batches; readers of the table pass over names that start with a line.
+BATCH_LOG = "_stored_batches"
+
 
 def first_sighting(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (then by its own values).
@@ -80,12 +83,18 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, target_path: str,
 
 def append_new_batches(spark: SparkSession, rows: DataFrame, target_path: str,
                        batch_col: str) -> list:
-    """Append every batch whose batch value the target lacks; a stored batch is skipped.
+    """Append every batch whose batch value is not yet stored; a stored batch is skipped.
 
+    Each batch is a folder of its own, and counts as stored once it is listed in the target's
+    log, which is written last. What a stopped load left of a batch is replaced as a whole.
     Returns the batch values appended.
     """
-    target = read_target(spark, target_path, rows.schema)
-    fresh = pending_batches(rows, target, batch_col)
+    log = f"{target_path}/{BATCH_LOG}"
+    stored = read_target(spark, log, rows.select(batch_col).schema)
+    fresh = pending_batches(rows, stored, batch_col)
     batches = [r[0] for r in fresh.select(batch_col).distinct().orderBy(batch_col).collect()]
-    fresh.write.mode("append").parquet(target_path)
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(target_path))
+    if batches:
+        spark.createDataFrame([(b,) for b in batches], stored.schema).coalesce(1).write.mode("append").parquet(log)
     return batches

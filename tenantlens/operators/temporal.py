@@ -55,36 +55,42 @@ def lookback_summary(anchors: DataFrame, events: DataFrame, key: str, anchor_id:
     Returns the anchor columns plus ``activity_count``, ``last_time`` and the ``carried``
     columns of the latest event (ties: largest ``event_id``), prefixed ``last_``.
 
-    No anchor-event pairs are formed. Anchors and events share one time-ordered stream
-    per key and time bucket as wide as the look-back; every event is also copied into the
-    next bucket, so each anchor's range frame sees exactly the events it needs. A busy
-    key is thus spread over its buckets instead of landing in one task, and the work is
-    a sort plus a sliding frame rather than failures times events.
+    No anchor-event pairs are formed. Events share one time-ordered stream per key and time
+    bucket as wide as the look-back; every event is also copied into the next bucket, so a busy
+    key is spread over its buckets. Each anchor puts a mark at both ends of its window. Running
+    counts at the marks are subtracted, and the latest event so far is kept if it lies inside
+    the window, so the work after the sort grows with the rows alone.
     """
     span = int(lookback_seconds) * 1_000_000
-    anchor_cols = anchors.columns
-    a_t = F.unix_micros(F.col(anchor_time))
-    # Anchors without a key or time go to a bucket no event can reach (count 0), so all
-    # anchors flow through one pass.
-    no_match = F.col(key).isNull() | F.col(anchor_time).isNull()
-    an = anchors.select(*[F.col(c) for c in anchor_cols],
-                        F.coalesce(a_t, F.lit(0)).alias("_t"),
-                        F.when(no_match, F.lit(_NO_BUCKET)).otherwise(F.floor(a_t / span))
-                        .alias("_b"))
-    ev = (events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
-          .select(F.col(key), F.unix_micros(F.col(event_time)).alias("_t"),
-                  F.col(event_id).alias("_eid"), *[F.col(c).alias(f"_c_{c}") for c in carried]))
-    ev = ev.withColumn("_b", F.explode(F.array(F.floor(F.col("_t") / span),
-                                               F.floor(F.col("_t") / span) + 1)))
-    stream = an.withColumn("_anchor", F.lit(True)).unionByName(
-        ev.withColumn("_anchor", F.lit(False)), allowMissingColumns=True)
-
-    w = (Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(-span, -1))
-    latest = F.max(F.when(~F.col("_anchor"), F.struct(
-        F.col("_t"), F.col("_eid"), *[F.col(f"_c_{c}") for c in carried]))).over(w)
-    summarised = stream.select("*", F.count(F.col("_eid")).over(w).alias("activity_count"),
-                               latest.alias("_last")).where(F.col("_anchor"))
-    return summarised.select(
-        *anchor_cols, F.col("activity_count").cast("long").alias("activity_count"),
-        F.timestamp_micros(F.col("_last._t")).alias("last_time"),
-        *[F.col(f"_last._c_{c}").alias(f"last_{c}") for c in carried])
+    at = F.unix_micros(F.col(anchor_time))
+    # Anchors without a key or time go to buckets that no event can reach (count 0).
+    apart = F.lit(_NO_BUCKET) + F.pmod(F.xxhash64(anchor_id), F.lit(1024))
+    bucket = F.when(F.col(key).isNull() | at.isNull(), apart).otherwise(F.floor(at / span))
+    end = F.coalesce(at, F.lit(0))
+    marks = anchors.select(
+        F.col(key).alias("_key"), bucket.alias("_b"), F.struct(*anchors.columns).alias("_anchor"),
+        F.explode(F.array(F.struct((end - span).alias("t"), F.lit(False).alias("is_end")),
+                          F.struct(end.alias("t"), F.lit(True).alias("is_end")))).alias("_mark"))
+    marks = marks.select("_key", "_b", "_anchor", F.col("_mark.t").alias("_t"), F.col("_mark.is_end").alias("_is_end"))
+    when = F.unix_micros(F.col(event_time))
+    seen = events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull()).select(
+        F.col(key).alias("_key"), when.alias("_t"),
+        F.struct(when.alias("t"), F.col(event_id).alias("id"), *carried).alias("_event"),
+        F.explode(F.array(F.floor(when / span), F.floor(when / span) + 1)).alias("_b"))
+    stream = marks.unionByName(seen, allowMissingColumns=True)
+
+    # At equal times marks come first: a window holds its start and not its end.
+    so_far = (Window.partitionBy("_key", "_b").orderBy("_t", F.col("_event").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    read = stream.select("*", F.count("_event").over(so_far).alias("_n"),
+                         F.max("_event").over(so_far).alias("_last")).where(F.col("_anchor").isNotNull())
+    # Both marks of an anchor are in one partition already; equal anchors stay as many as they were.
+    found = read.groupBy("_key", "_b", "_anchor").agg(
+        F.count_if("_is_end").cast("int").alias("_copies"),
+        (F.max(F.when(F.col("_is_end"), F.col("_n"))) - F.max(F.when(~F.col("_is_end"), F.col("_n")))).alias("activity_count"),
+        F.max(F.when(F.col("_is_end"), F.col("_last"))).alias("_last"))
+    inside = F.when(F.col("activity_count") > 0, F.col("_last"))
+    return found.withColumn("_last", inside).select(
+        "_anchor", "activity_count", "_last", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(
+        "_anchor.*", "activity_count", F.timestamp_micros(F.col("_last.t")).alias("last_time"),
+        *[F.col(f"_last.{c}").alias(f"last_{c}") for c in carried])

@@ -114,8 +114,8 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     ["capacity_id", "window_start_time"])
     hist = {name: write("bronze", name, raw.history(name))
             for name in histories.SPECS}
-    act = spark.read.parquet(path("bronze", "activity"))
-    usage = spark.read.parquet(path("bronze", "item_usage"))
+    act = read_target(spark, path("bronze", "activity"), raw.activity_log.schema)
+    usage = read_target(spark, path("bronze", "item_usage"), raw.usage_log.schema)
     refreshes = spark.read.parquet(path("bronze", "refreshes"))
     jobs_log = spark.read.parquet(path("bronze", "job_runs"))
     buckets = spark.read.parquet(path("bronze", "cu_buckets"))
@@ -124,6 +124,7 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     caps = write("silver", "capacities", silver.silver_capacities(hist["capacity_history"]))
     wss = write("silver", "workspaces", silver.silver_workspaces(hist["workspace_history"], caps))
     items = write("silver", "items", silver.silver_items(hist["item_history"], wss))
+    gateways = write("silver", "gateways", hist["gateway_history"])
     # Pending batches and new keys only. A batch whose events were all re-deliveries
     # leaves no row behind, so it looks pending again on the next run; inserting only
     # event ids the stored table lacks keeps one row per event however often that happens.
@@ -155,7 +156,7 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     g["dim_workspace"] = write("gold", "dim_workspace", gold.dim_workspace(wss))
     g["dim_item"] = write("gold", "dim_item", gold.dim_item(items))
     g["dim_user"] = write("gold", "dim_user", gold.dim_user(s_act))
-    g["dim_gateway"] = write("gold", "dim_gateway", gold.dim_gateway(hist["gateway_history"]))
+    g["dim_gateway"] = write("gold", "dim_gateway", gold.dim_gateway(gateways))
     g["dim_date"] = write("gold", "dim_date", gold.dim_date(
         [s_act.select(F.to_date("creation_time")), s_ref.select(F.to_date("start_time")),
          s_jobs.select(F.to_date("start_time")), deltas.select("ingestion_date"),
@@ -210,6 +211,13 @@ def run_report(spark: SparkSession, out_dir: str) -> DataFrame:
                          "row_count").orderBy("layer", "table_name")
 
 
+def silver_gateways(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the stored gateway versions, from which the model takes its gateways."""
+    path = f"{out_dir or fresh_state_path(spark, 'silver_gateways')}/gateways"
+    GovernanceModel(spark, tables_dir).gateway_history.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def tenant_daily_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily load end to end into a fresh folder and report what it wrote."""
     return run_report(spark, run_daily(spark, tables_dir))

@@ -128,7 +128,10 @@ class GovernanceModel:
 
     @cached_property
     def daily_capacity_usage(self) -> DataFrame:
-        return silver.daily_capacity_usage(self.buckets)
+        # Peak values are the last to break ties between deliveries, and nothing here reads them.
+        raw = self.raw("cu_buckets")
+        kept = [c for c in raw.columns if not c.startswith("peak6min_")]
+        return silver.daily_capacity_usage(ingest.first_sighted_buckets(raw.select(*kept)))
 
     @cached_property
     def silver_datasources(self) -> DataFrame:
@@ -179,7 +182,8 @@ class GovernanceModel:
     # directly; the history joins of the silver tables stay out of their plans.
     @cached_property
     def activity_events(self) -> DataFrame:
-        typed = ingest.normalize_activity(self.raw("activity_events"), distinct=False)
+        # The raw record only breaks ties between rows that agree in everything else.
+        typed = ingest.normalize_activity(self.raw("activity_events"), distinct=False).drop("raw_json")
         return silver.deduplicated_activity(typed)
 
     @cached_property

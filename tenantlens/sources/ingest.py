@@ -108,8 +108,9 @@ BUCKET_COLUMNS = ("capacity_id", "sku", *CU_BUCKET_TIMES, *CU_BUCKET_LONGS, *CU_
 def first_sighted_buckets(raw: DataFrame) -> DataFrame:
     """One row per capacity and bucket start, from the earliest fetch that delivered it.
 
-    Fetches overlap by a few hours and may revise values; the first delivery wins.
+    Fetches overlap by a few hours and may revise values; the first delivery wins. Value
+    columns that ``raw`` lacks are left out.
     """
     rows = raw.withColumnRenamed("fetched_date", "ingestion_date")
     first = first_sighting(rows, ["capacity_id", "window_start_time"], ["ingestion_date"])
-    return first.select(*BUCKET_COLUMNS)
+    return first.select(*(c for c in BUCKET_COLUMNS if c in first.columns))

@@ -96,6 +96,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "job_runs": JOB_RUNS,
     "item_usage": ITEM_USAGE,
     "cu_buckets": CU_BUCKETS,
+    "fleet_cu_buckets": CU_BUCKETS,
 }
 
 

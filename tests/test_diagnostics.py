@@ -60,6 +60,16 @@ def test_random_against_brute_force(spark):
     assert run(spark, failures, events) == brute_force(failures, events)
 
 
+def test_equal_failures_all_stay(spark):
+    failures = [("f1", "A", T0, "Failed")] * 2
+    refreshes = spark.createDataFrame([(*f, True) for f in failures],
+                                      "refresh_id string, item_id string, start_time timestamp, status string, is_failure boolean")
+    activity = spark.createDataFrame([("e1", "A", T0 - dt.timedelta(hours=1), "open", "u1")],
+                                     "event_id string, item_id string, creation_time timestamp, activity string, user_id string")
+    got = [r.activity_count for r in diagnostics.activity_before_failure(refreshes, activity).collect()]
+    assert got == [1, 1]
+
+
 def test_effective_access_unions_roles_and_shares(spark):
     items = spark.createDataFrame([("i1", "w1"), ("i2", "w2")], "item_id string, workspace_id string")
     roles = spark.createDataFrame([("w1", "p1", "P One", "User", "Admin")],

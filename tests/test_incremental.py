@@ -34,3 +34,14 @@ def test_first_sighting_picks_earliest_deterministically(spark):
                                  "key string, seen int, v string")
     got = {r.key: (r.seen, r.v) for r in first_sighting(rows, ["key"], ["seen"]).collect()}
     assert got == {"k": (1, "a"), None: (5, "n")}
+
+
+def test_half_written_batch_is_replaced(spark, scratch):
+    target = f"{scratch}/stopped"
+    d1 = dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([("e1", d1), ("e2", d1)], "event_id string, ingestion_date date")
+    # what a load that was stopped before its log entry leaves behind
+    rows.where("event_id = 'e1'").write.partitionBy("ingestion_date").parquet(target)
+    assert append_new_batches(spark, rows, target, "ingestion_date") == [d1]
+    assert append_new_batches(spark, rows, target, "ingestion_date") == []
+    assert sorted(r.event_id for r in spark.read.parquet(target).collect()) == ["e1", "e2"]
