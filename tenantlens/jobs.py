@@ -15,8 +15,9 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tenantlens.plans import checks, diagnostics, reports, reviews
+from tenantlens.plans import checks, diagnostics, forecast, reports, reviews
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.sources.ingest import previous_day
 
@@ -540,3 +541,17 @@ def model_relationship_check(spark: SparkSession, tables_dir: str, as_of: dt.dat
 def workspaces_by_trial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many current workspaces end with the trials."""
     return reviews.workspaces_by_trial(model(spark, tables_dir).silver_workspaces)
+
+
+def source_outage_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What depends on each data source and fails now, to see how far an outage reaches."""
+    m = model(spark, tables_dir)
+    return reviews.source_outage_reach(m.bridge_item_datasource, m.dim_item, m.fact_refresh)
+
+
+def capacity_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past forecasts against the weeks since, to show how far ahead the forecast can be trusted."""
+    m = model(spark, tables_dir)
+    own, fleet = (forecast.weekly_capacity_usage(m.daily_usage(feed)).withColumn("feed", F.lit(feed))
+                  for feed in ("cu_buckets", "fleet_cu_buckets"))
+    return forecast.forecast_backtest(own.unionByName(fleet))

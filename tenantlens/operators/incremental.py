@@ -62,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_parts(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values of the ``key=value`` folders below ``path`` that were written to the end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().getName().partition("=")[2] for f in found or [])
+
+
 def read_target(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored table, or a typed empty table on the first load."""
     if path_exists(spark, path):

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.incremental import (append_new_batches, append_new_keys,
+from tenantlens.operators.incremental import (append_new_batches, append_new_keys, complete_parts,
                                               path_exists, read_target)
-from tenantlens.plans import checks, diagnostics, forecast as fc, gold, histories, reports, silver
+from tenantlens.plans import (checks, diagnostics, forecast as fc, gold, histories, history_store,
+                              reports, silver)
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.session import configure, fresh_state_path
 from tenantlens.sources.tables import read_raw
@@ -42,7 +43,7 @@ def replay_item_history(spark: SparkSession, tables_dir: str, state_dir: str | N
     configure(spark)
     root = state_dir or fresh_state_path(spark, "history_backfill_replay")
     snapshots = read_raw(spark, tables_dir, "item_snapshots")
-    listing = histories.item_listing(snapshots)
+    listing = histories.daily_listing(histories.ITEM, snapshots)
     # One row per listing day: the replay's schedule, bounded by the calendar.
     days = [r[0] for r in snapshots.select("snapshot_date").distinct()
             .orderBy("snapshot_date").collect()]
@@ -88,22 +89,27 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     """The scheduled daily run over the landed sources; returns the output folder.
 
     1. Bronze: typed logs appended idempotently (activity and usage by batch date;
-       refreshes, jobs and buckets by key), version histories rebuilt from listings.
+       refreshes, jobs and buckets by key), only new days merged into the version histories,
+       failed lookups stored by day.
     2. Silver: histories enriched; logs deduplicated and enriched from stored bronze.
     3. Gold and forecast: the star schema and planning tables rebuilt.
     4. Report model: the page cards rebuilt from gold.
-    Every table is written once; later steps read what earlier steps wrote.
+    Every table is written once; later steps read what earlier steps wrote. A rebuilt table goes
+    to a folder of this run, so a stopped run leaves the earlier one readable; :func:`read_table`
+    takes the last complete one. Folders of earlier runs are the caller's to remove.
     """
     configure(spark)
     out = (out_dir or fresh_state_path(spark, "tenant_daily_run")).rstrip("/")
     raw = GovernanceModel(spark, tables_dir, as_of)
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
     def path(layer: str, name: str) -> str:
         return f"{out}/{layer}/{name}"
 
     def write(layer: str, name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(path(layer, name))
-        return spark.read.parquet(path(layer, name))
+        target = f"{path(layer, name)}/run={run}"
+        df.write.parquet(target)
+        return spark.read.parquet(target)
 
     # Bronze: idempotent appends of the typed logs.
     append_new_batches(spark, raw.activity_log, path("bronze", "activity"), "ingestion_date")
@@ -112,8 +118,9 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     append_new_keys(spark, raw.job_log, path("bronze", "job_runs"), ["job_id"])
     append_new_keys(spark, raw.buckets, path("bronze", "cu_buckets"),
                     ["capacity_id", "window_start_time"])
-    hist = {name: write("bronze", name, raw.history(name))
-            for name in histories.SPECS}
+    hist = {name: history_store.advance(spark, raw.raw(table), f"{out}/bronze", name)
+            for name, (table, _) in history_store.SOURCES.items()}
+    history_store.store_failed_lookups(spark, raw.raw("lookup_responses"), f"{out}/bronze")
     act = read_target(spark, path("bronze", "activity"), raw.activity_log.schema)
     usage = read_target(spark, path("bronze", "item_usage"), raw.usage_log.schema)
     refreshes = spark.read.parquet(path("bronze", "refreshes"))
@@ -195,6 +202,17 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     return out
 
 
+def read_table(spark: SparkSession, out_dir: str, layer: str, name: str) -> DataFrame:
+    """A table as the last daily run that finished writing it left it."""
+    path = f"{out_dir.rstrip('/')}/{layer}/{name}"
+    if name in histories.SPECS:
+        return history_store.read_history(spark, f"{out_dir.rstrip('/')}/{layer}", name)
+    if name == history_store.FAILED:
+        return read_target(spark, path, history_store.FAILED_COLUMNS)
+    runs = complete_parts(spark, path, "run")
+    return spark.read.parquet(f"{path}/run={runs[-1]}" if runs else path)
+
+
 def run_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Row counts of every table a daily run wrote, by layer."""
     jvm = spark.sparkContext._jvm
@@ -203,14 +221,32 @@ def run_report(spark: SparkSession, out_dir: str) -> DataFrame:
     tables = {}
     for layer in fs.listStatus(root):
         for table in fs.listStatus(layer.getPath()):
-            name = f"{layer.getPath().getName()}/{table.getPath().getName()}"
-            tables[name] = spark.read.parquet(table.getPath().toString())
+            names = layer.getPath().getName(), table.getPath().getName()
+            tables["/".join(names)] = read_table(spark, out_dir, *names)
     counts = checks.table_counts(tables)
     parts = F.split(F.col("table_name"), "/")
     return counts.select(parts[0].alias("layer"), parts[1].alias("table_name"),
                          "row_count").orderBy("layer", "table_name")
 
 
+def daily_history_merge(spark: SparkSession, tables_dir: str, run_date: dt.date = dt.date(2024, 6, 30),
+                        state_dir: str | None = None) -> DataFrame:
+    """Merge one day's listings and lookups into the stored histories and report what changed.
+
+    Histories that are not stored yet are first loaded from all earlier days. Later days are
+    not read, and merging a day again changes nothing.
+    """
+    configure(spark)
+    root = (state_dir or fresh_state_path(spark, "daily_history_merge")).rstrip("/")
+    raw = GovernanceModel(spark, tables_dir)
+    for name, (table, day) in history_store.SOURCES.items():
+        history_store.load_history(spark, raw.raw(table).where(F.col(day) < F.lit(run_date)), root, name)
+        history_store.merge_day(spark, raw.raw(table), root, name, run_date)
+    lookups = raw.raw("lookup_responses").where(F.col("fetched_date") == F.lit(run_date))
+    history_store.store_failed_lookups(spark, lookups, root)
+    return history_store.merge_report(spark, root, run_date)
+
+
 def silver_gateways(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the stored gateway versions, from which the model takes its gateways."""
     path = f"{out_dir or fresh_state_path(spark, 'silver_gateways')}/gateways"

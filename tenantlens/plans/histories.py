@@ -71,46 +71,6 @@ ENDPOINTS = {"datasource_history": "datasources", "workspace_role_history": "rol
              "item_share_history": "item_users"}
 
 
-def _latest_per_day(rows: DataFrame, keys: list[str], order: str, values: list[str]) -> DataFrame:
-    """Per key and day, the row with the greatest ``order`` (ties by value, deterministic)."""
-    picked = rows.groupBy(*keys, "day").agg(F.max(F.struct(order, *values)).alias("_r"))
-    return picked.select(*keys, "day", *[F.col(f"_r.{c}").alias(c) for c in values])
-
-
-def capacity_listing(snapshots: DataFrame) -> DataFrame:
-    rows = snapshots.withColumnRenamed("snapshot_date", "day")
-    return _latest_per_day(rows, ["capacity_id"], "fetched_at",
-                           ["display_name", "sku", "region", "state"])
-
-
-def workspace_listing(snapshots: DataFrame) -> DataFrame:
-    rows = snapshots.select("workspace_id", F.col("snapshot_date").alias("day"), "fetched_at",
-                            F.col("name").alias("workspace_name"),
-                            F.col("type").alias("workspace_type"), "capacity_id", "state")
-    return _latest_per_day(rows, ["workspace_id"], "fetched_at",
-                           ["workspace_name", "capacity_id", "state", "workspace_type"])
-
-
-def item_listing(snapshots: DataFrame) -> DataFrame:
-    """Items per day; the name falls back to the display name when NULL or empty."""
-    rows = snapshots.select(
-        "item_id", F.col("snapshot_date").alias("day"), "fetched_at", "workspace_id",
-        F.coalesce(F.nullif(F.col("name"), F.lit("")), F.col("display_name")).alias("item_name"),
-        F.col("type").alias("item_type"), "state", "description")
-    return _latest_per_day(rows, ["item_id"], "fetched_at",
-                           ["item_name", "workspace_id", "state", "item_type", "description"])
-
-
-def gateway_listing(snapshots: DataFrame) -> DataFrame:
-    """Gateways per day; repeated rows of a day are copies and count once."""
-    rows = snapshots.select("gateway_id", F.col("snapshot_date").alias("day"),
-                            F.col("name").alias("display_name"), "type", "gateway_status",
-                            "gateway_annotation")
-    picked = rows.groupBy("gateway_id", "day").agg(
-        F.max(F.struct("display_name", "type", "gateway_status", "gateway_annotation")).alias("_r"))
-    return picked.select("gateway_id", "day", "_r.*")
-
-
 def snapshot_days(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(F.col("snapshot_date").alias("day")).distinct()
 
@@ -157,6 +117,31 @@ def item_rows(snapshots: DataFrame) -> DataFrame:
         F.col("type").alias("item_type"), "state", "description")
 
 
+def gateway_rows(snapshots: DataFrame) -> DataFrame:
+    """Gateway listing rows; repeated rows of a day are copies and count once."""
+    return snapshots.select("gateway_id", F.col("snapshot_date").alias("day"), F.lit(0).alias("_copy"),
+                            F.col("name").alias("display_name"), "type", "gateway_status",
+                            "gateway_annotation")
+
+
+# Each inventory history's listing rows, and the column that says which of a day's rows wins.
+INVENTORY_ROWS = {"capacity_history": (capacity_rows, "fetched_at"),
+                  "workspace_history": (workspace_rows, "fetched_at"),
+                  "item_history": (item_rows, "fetched_at"), "gateway_history": (gateway_rows, "_copy")}
+
+
+def daily_listing(spec: HistorySpec, raw: DataFrame) -> DataFrame:
+    """One row per key and day of a history's raw table, picked as in the full build."""
+    if spec.scope is None:
+        make, order = INVENTORY_ROWS[spec.name]
+        rows = make(raw)
+    else:
+        rows, order = lookup_listing(lk.latest_responses(raw, ENDPOINTS[spec.name]), spec), "_copy"
+    values = [*spec.tracked, *spec.untracked]
+    picked = rows.groupBy(*spec.keys, "day").agg(F.max(F.struct(order, *values)).alias("_r"))
+    return picked.select(*spec.keys, "day", *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
 def capacity_history(capacity_snapshots: DataFrame) -> DataFrame:
     return history_from_listing(CAPACITY, capacity_rows(capacity_snapshots),
                                 snapshot_days(capacity_snapshots), order_by="fetched_at")
@@ -173,10 +158,8 @@ def item_history(item_snapshots: DataFrame) -> DataFrame:
 
 
 def gateway_history(gateway_snapshots: DataFrame) -> DataFrame:
-    rows = gateway_snapshots.select("gateway_id", F.col("snapshot_date").alias("day"),
-                                    F.lit(0).alias("_copy"), F.col("name").alias("display_name"),
-                                    "type", "gateway_status", "gateway_annotation")
-    return history_from_listing(GATEWAY, rows, snapshot_days(gateway_snapshots), order_by="_copy")
+    return history_from_listing(GATEWAY, gateway_rows(gateway_snapshots),
+                                snapshot_days(gateway_snapshots), order_by="_copy")
 
 
 def lookup_history(lookup_responses: DataFrame, spec: HistorySpec) -> DataFrame:

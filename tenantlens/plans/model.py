@@ -128,8 +128,12 @@ class GovernanceModel:
 
     @cached_property
     def daily_capacity_usage(self) -> DataFrame:
+        return self.daily_usage("cu_buckets")
+
+    def daily_usage(self, feed: str) -> DataFrame:
+        """Daily usage from one table of bucket deliveries."""
         # Peak values are the last to break ties between deliveries, and nothing here reads them.
-        raw = self.raw("cu_buckets")
+        raw = self.raw(feed)
         kept = [c for c in raw.columns if not c.startswith("peak6min_")]
         return silver.daily_capacity_usage(ingest.first_sighted_buckets(raw.select(*kept)))
 

@@ -156,3 +156,22 @@ def relationship_check(tables: dict[str, DataFrame]) -> DataFrame:
 def workspaces_by_trial(workspaces: DataFrame) -> DataFrame:
     """Current workspaces on trial capacities, on paid ones, and on none."""
     return current_versions(workspaces).groupBy("is_trial_sku").agg(F.count(F.lit(1)).alias("workspace_count"))
+
+
+def source_outage_reach(links: DataFrame, items: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Per data source: the models and workspaces that depend on it, and the models that now fail.
+
+    Links share a source if type and connection details are equal; without details, if type and
+    id are. Links are reduced to one row per source and model before anything is joined.
+    """
+    alone = F.when(F.col("connection_details_json").isNull(), F.col("datasource_id"))
+    source = ["datasource_type", "connection_details_json", "alone"]
+    uses = links.withColumn("alone", alone).groupBy(*source, "item_id").agg(F.min("datasource_id").alias("source_id"))
+    latest = (refreshes.where("start_time is not null").groupBy("item_id")
+              .agg(F.max_by("is_failure", F.struct("start_time", "refresh_id")).alias("failing")))
+    placed = uses.join(items.select("item_id", "workspace_id"), "item_id", "left").join(latest, "item_id", "left")
+    return placed.groupBy(*source).agg(
+        F.min("source_id").alias("source_id"), F.count_distinct("item_id").alias("dataset_count"),
+        F.count_distinct("workspace_id").alias("workspace_count"),
+        F.count_distinct(F.when(F.col("failing"), F.col("item_id"))).alias("failing_datasets"),
+    ).select("source_id", "datasource_type", "dataset_count", "workspace_count", "failing_datasets")

@@ -75,3 +75,14 @@ def test_relationship_check_counts_orphans_and_repeated_keys(spark):
     assert got["fact_refresh", "date_id"] == ("dim_date", 4, 2, 2, 0)
     assert got["dim_item", "workspace_id"] == ("dim_workspace", 2, 1, 1, 0)
     assert got["dim_workspace", "capacity_id"] == ("dim_capacity", 0, 0, 0, 0)
+
+
+def test_source_reach_counts_models_once_and_takes_their_latest_run(spark):
+    links = spark.createDataFrame(
+        [("m1", "s1", "Sql", "{a}"), ("m1", "s2", "Sql", "{a}"), ("m2", "s3", "Sql", "{a}"), ("m3", "s4", "Sql", None), ("m3", "s5", "Sql", None)],
+        "item_id string, datasource_id string, datasource_type string, connection_details_json string")
+    items = spark.createDataFrame([("m1", "w"), ("m2", "w")], "item_id string, workspace_id string")
+    runs = spark.createDataFrame([("m1", "r1", T, False), ("m1", "r2", T, True), ("m2", "r3", T, True), ("m2", "r4", minutes(1), False), ("m3", "r5", None, True)],
+                                 "item_id string, refresh_id string, start_time timestamp, is_failure boolean")
+    got = {tuple(r) for r in reviews.source_outage_reach(links, items, runs).collect()}
+    assert got == {("s1", "Sql", 2, 1, 1), ("s4", "Sql", 1, 0, 0), ("s5", "Sql", 1, 0, 0)}
