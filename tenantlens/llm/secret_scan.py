@@ -82,21 +82,27 @@ def label(found: DataFrame) -> DataFrame:
 
 
 def learn(labelled: DataFrame, most: int = 20000, trees: int = 20, depth: int = 5) -> RandomForestClassificationModel | None:
-    """A forest from at most ``most`` labelled findings (FEATURES and is_secret), chosen by hash.
+    """A forest from labelled findings (FEATURES and is_secret).
 
+    Equal findings become one row with their number as its weight. Of each kind at most ``most``
+    different rows are used, chosen by hash, and weighted so that they stand for all of the kind.
     Returns None unless both kinds are there.
     """
-    rows = labelled.select(*FEATURES, "is_secret").orderBy(F.xxhash64(*FEATURES, "is_secret")).limit(most)
-    if rows.agg(F.count_distinct("is_secret")).first()[0] < 2:
+    different = labelled.groupBy(*FEATURES, "is_secret").agg(F.count("*").cast("double").alias("weight"))
+    sizes = {row.is_secret: row["count"] for row in different.groupBy("is_secret").count().collect()}
+    if not {0.0, 1.0} <= sizes.keys():
         return None
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    return RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=1).fit(assembled)
+    none, secret = (different.where(F.col("is_secret") == kind).orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(most)
+                    .withColumn("weight", F.col("weight") * max(1.0, sizes[kind] / most)) for kind in (0.0, 1.0))
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(none.unionByName(secret))
+    # every tree sees all rows, as a draw could miss the one row that stands for most findings
+    return RandomForestClassifier(labelCol="is_secret", weightCol="weight", bootstrap=False, numTrees=trees, maxDepth=depth, seed=1).fit(assembled)
 
 
 def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``found`` with ``score``; without a forest, credential names and assignments decide."""
+    """``found`` with ``score``; without a forest, a credential name decides, and an assignment adds to it."""
     if forest is None:
-        return found.withColumn("score", (F.col("credential") + F.col("assigned")) / 2 * (1 - F.col("placeholder")))
+        return found.withColumn("score", F.col("credential") * (1 + F.col("assigned")) / 2 * (1 - F.col("placeholder")))
     scored = forest.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(found))
     return scored.withColumn("score", vector_to_array("probability")[1])
 

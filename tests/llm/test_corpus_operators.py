@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenantlens.llm import (decontamination, language_id, license_scan, packing, quality_rules, quality_votes, secret_scan, simhash,
@@ -179,6 +180,18 @@ def test_secrets(spark):
     assert mended[3] == f'before it token = "{secret_scan.MARK}" after {3:016d} end' and len(mended) == len(rows) and mended[None] == "plain words"
 
 
+def test_forest_learns_both_kinds_however_often_one_repeats(spark):
+    kinds = {0.0: dict.fromkeys(secret_scan.FEATURES, 0.0) | {"length": 16.0, "digits": 1.0},
+             1.0: dict.fromkeys(secret_scan.FEATURES, 0.0) | {"length": 40.0, "different": 16.0, "credential": 1.0, "assigned": 1.0}}
+    rows = [(*kinds[kind].values(), kind) for kind, n in ((0.0, 300), (1.0, 300)) for _ in range(n)]
+    labelled = spark.createDataFrame(rows, [*secret_scan.FEATURES, "is_secret"])
+    forest = secret_scan.learn(labelled, most=50)
+    assert forest is not None
+    assert {(r.is_secret, r.score >= 0.5) for r in secret_scan.judge(labelled, forest).collect()} == {(0.0, False), (1.0, True)}
+    assigned = labelled.limit(1).withColumn("assigned", F.lit(1.0)).withColumn("credential", F.lit(0.0))
+    assert secret_scan.judge(assigned, None).first().score < 0.5
+
+
 def test_language_and_quality_learn_from_labels(spark):
     rng = random.Random(4)
     say = lambda words, n: " ".join(rng.choices(words, k=n))
