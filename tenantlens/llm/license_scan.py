@@ -18,28 +18,37 @@ from tenantlens.llm.arrow import slices, small_batches
 from tenantlens.llm.decontamination import WORD_BYTES
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-# Notices as words; one error is allowed for every ten characters.
+# Notices as words; one error is allowed for every ten characters. Words in brackets tell a license
+# from others with the same wording and must stand as they are.
 NOTICES = {
-    "licensed under the gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "licensed under the apache license version 2 0": "apache",
-    "released under the mit license": "mit",
+    "licensed under the [gnu general] public license": "gpl",
+    "gnu [lesser] general public license": "lgpl",
+    "licensed under the [apache] license version 2 0": "apache",
+    "released under the [mit] license": "mit",
     "permission is hereby granted free of charge to any person": "mit",
     "redistribution and use in source and binary forms": "bsd",
-    "licensed under cc by nc": "cc-by-nc",
-    "creative commons attribution": "cc-by",
-    "mozilla public license": "mpl",
+    "licensed under [cc by nc]": "cc-by-nc",
+    "creative commons [attribution]": "cc-by",
+    "[mozilla] public license": "mpl",
 }
 
 
+def _pattern(notice: str, errors: int) -> regex.Pattern:
+    """Finds the notice with up to ``errors`` errors in each part outside brackets."""
+    parts = regex.split(r"[\[\]]", notice)
+    return regex.compile("(?b)" + "".join(
+        rf"(?<![^ ]){regex.escape(part)}(?![^ ])" if k % 2 else f"(?:{regex.escape(part)}){{e<={errors}}}" for k, part in enumerate(parts) if part))
+
+
 class Notices:
     def __init__(self, notices: dict[str, str]):
         self.automaton = ahocorasick.Automaton()
         self.notices = []
         seeds: dict[str, list[tuple[int, int]]] = {}
-        for number, (notice, label) in enumerate(notices.items()):
+        for number, (marked, label) in enumerate(notices.items()):
+            notice = marked.replace("[", "").replace("]", "")
             errors = len(notice) // 10
-            self.notices.append((notice, label, errors, regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")))
+            self.notices.append((notice, label, errors, _pattern(marked, errors)))
             cuts = [round(len(notice) * k / (errors + 1)) for k in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 seeds.setdefault(notice[a:b], []).append((number, b))
@@ -61,10 +70,11 @@ class Notices:
                     spans.append([start, end])
         found = []
         for number, spans in near.items():
-            notice, label, _, pattern = self.notices[number]
+            notice, label, errors, pattern = self.notices[number]
             for start, end in spans:
                 for match in pattern.finditer(text, max(0, start), min(end, len(text))):
-                    found.append((label, match.start(), match.end(), 1 - sum(match.fuzzy_counts) / len(notice)))
+                    if sum(match.fuzzy_counts) <= errors:
+                        found.append((label, match.start(), match.end(), 1 - sum(match.fuzzy_counts) / len(notice)))
         return found
 
 
