@@ -14,9 +14,11 @@ WINDOW = 5
 SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 # In bit order; a rule keeps its bit for good, new rules go to the end.
-RULES = ("few_words", "repeated_words", "symbols", "repeated_lines", "exclamations", "word_length")
+RULES = ("few_words", "repeated_words", "symbols", "repeated_lines", "exclamations", "word_length", "spaced_word_length")
 BASE = ("few_words", "repeated_words")
-POLICIES = {"base": BASE, "v1": RULES}
+# v2 has no upper bound on the length of words in scripts that put no spaces between them.
+POLICIES = {"base": BASE, "v1": RULES[:6], "v2": (*RULES[:5], "spaced_word_length")}
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
 
 
 def _covered(hashes: Column) -> Column:
@@ -52,10 +54,12 @@ def ledger(docs: DataFrame) -> DataFrame:
     windows = F.when(n < WINDOW, F.array().cast("array<bigint>")).otherwise(F.transform(
         F.slice("words", 1, F.greatest(n - WINDOW + 1, F.lit(1))),
         lambda word, k: F.xxhash64(word, *(F.get("words", k + step) for step in range(1, WINDOW)))))
-    hashed = cut.select("row", "word_chars", "n_symbols", "n_exclamations", n.alias("n_words"), windows.alias("windows"),
+    # only texts with long words need their script looked at
+    unspaced = F.when(F.col("word_chars") > 20 * n, F.length("row.text") - F.length(F.regexp_replace("row.text", UNSPACED, ""))).otherwise(0)
+    hashed = cut.select("row", unspaced.alias("n_unspaced"), "word_chars", "n_symbols", "n_exclamations", n.alias("n_words"), windows.alias("windows"),
                         F.size("lines").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"))
     repeated = F.when(F.size("windows") > F.size(F.array_distinct("windows")), _covered(F.col("windows"))).otherwise(0)
-    names = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines")
+    names = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_lines", "n_dup_lines", "n_unspaced")
     # a generated row keeps later filters, and with them a second evaluation, above this point
     measured = hashed.select("row", F.explode(F.array(F.struct(
         *(F.col(c).cast("long").alias(c) for c in names), repeated.cast("long").alias("n_repeat_words")))).alias("measured"))
@@ -67,6 +71,7 @@ def ledger(docs: DataFrame) -> DataFrame:
         "repeated_lines": (m["n_dup_lines"] >= 3) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
         "exclamations": 5 * m["n_exclamations"] > m["n_words"],
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
+        "spaced_word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]) & (2 * m["n_unspaced"] <= m["word_chars"]),
     }
     bits = sum((F.when(failed[rule], 1 << k).otherwise(0) for k, rule in enumerate(RULES)), F.lit(0))
     return measured.withColumn("failed", bits)
@@ -89,7 +94,7 @@ def ablation(rows: DataFrame, policy: str) -> DataFrame:
         F.coalesce(F.sum(F.when(own == F.col("bit"), F.col("count"))), F.lit(0)).alias("n_gained"))
 
 
-def judge(docs: DataFrame, policy: str = "v1") -> DataFrame:
+def judge(docs: DataFrame, policy: str = "v2") -> DataFrame:
     """doc_id, the measurements, base_failed, kept and the rule bits of every row of ``docs``."""
     kept = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return ledger(docs.select("doc_id", "text")).select(
@@ -97,6 +102,6 @@ def judge(docs: DataFrame, policy: str = "v1") -> DataFrame:
         (~fails("base") & ~fails(policy)).alias("kept"), "failed")
 
 
-def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "v2") -> DataFrame:
     """The rows of ``docs`` that pass the policy, unchanged."""
     return ledger(docs).where(~fails(policy)).select("row.*")
