@@ -109,15 +109,15 @@ class PieceEncoder:
 
     def _piece(self, piece: str) -> bytes:
         if piece.isascii() or max(piece) < PLAIN_LIMIT:
-            if self.drops_space:
-                piece = piece.lower()
-            start = piece[:1] == " "
-            if piece[start:].isalpha():
-                return self.parts[piece]
-            if piece[-1:] in (".", ",") and piece[start:-1].isalpha():
-                return self.parts[piece[:-1]] + self.parts[piece[-1]]
-            if not any(mark in piece for mark in self.special):
-                return b"".join(map(self.parts.__getitem__, self.pretokens(piece)))
+            plain = piece.lower() if self.drops_space else piece
+            start = plain[:1] == " "
+            if plain[start:].isalpha():
+                return self.parts[plain]
+            if plain[-1:] in (".", ",") and plain[start:-1].isalpha():
+                return self.parts[plain[:-1]] + self.parts[plain[-1]]
+            # the library may look for special strings before or after lower-casing
+            if not any(mark in piece or mark in plain for mark in self.special):
+                return b"".join(map(self.parts.__getitem__, self.pretokens(plain)))
         return self._bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
 
     def _part(self, part: str) -> bytes:
