@@ -23,15 +23,20 @@ from tenantlens.llm.tokens import Memo
 SHAPES, WORDS = 256, 512
 REPEATED, SAME_LINE = SHAPES + WORDS, SHAPES + WORDS + 1
 FEATURES = SHAPES + WORDS + 2
+# Longer words, such as whole lines without spaces, have a shape for every so many characters.
+PIECE = 60
 RUNS = ((re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1\1"))
 
 
-def _features(word: str) -> int:
-    """The word's shape and the word itself, each hashed to a bucket, as one number."""
-    shape = word[:60]
+def _shape(piece: str) -> int:
     for runs, mark in RUNS:
-        shape = runs.sub(mark, shape)
-    return xxhash.xxh32_intdigest(shape, 1) % SHAPES * WORDS + xxhash.xxh32_intdigest(word.lower(), 2) % WORDS
+        piece = runs.sub(mark, piece)
+    return xxhash.xxh32_intdigest(piece, 1) % SHAPES
+
+
+def _features(word: str) -> int:
+    """The shape of the word's first piece and the word itself, each hashed to a bucket, as one number."""
+    return _shape(word[:PIECE]) * WORDS + xxhash.xxh32_intdigest(word.lower(), 2) % WORDS
 
 
 _MEMO = Memo(_features, 200_000)
@@ -46,9 +51,15 @@ def counts(texts: pa.Array) -> np.ndarray:
     which = coded.indices.to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     if len(which):
-        code = np.array([_MEMO[word] for word in coded.dictionary.to_numpy(zero_copy_only=False).tolist()], np.int64)[which]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        code = np.array([_MEMO[word] for word in distinct], np.int64)[which]
         for bucket in (code // WORDS, SHAPES + code % WORDS):
             out += np.bincount(owner * FEATURES + bucket, minlength=out.size).reshape(out.shape)
+        rest = [[_shape(word[k:k + PIECE]) for k in range(PIECE, len(word), PIECE)] for word in distinct]
+        sizes = np.array([len(shapes) for shapes in rest])[which]
+        if sizes.any():
+            bucket = np.concatenate([rest[k] for k in which[sizes > 0]])
+            out += np.bincount(np.repeat(owner, sizes) * FEATURES + bucket, minlength=out.size).reshape(out.shape)
         out[:, REPEATED] = np.bincount(owner[1:][(which[1:] == which[:-1]) & (owner[1:] == owner[:-1])], minlength=len(texts))
     lines = pc.split_pattern(texts, "\n")
     line = lines.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
