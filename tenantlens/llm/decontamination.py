@@ -44,14 +44,14 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
 class Windows:
     """The hash set: for each window length, sorted hashes, and the windows and items of each."""
 
-    def __init__(self, items: list[tuple[str, str | None]], size: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW):
         self.number: dict[bytes, int] = {}
         found: dict[int, dict[bytes, set[str]]] = {}
         for item, text in items:
             own = [self.number.setdefault(word, len(self.number) + 1) for word in words(text)]
             length = min(size, len(own))
             for k in range(len(own) - length + 1 if own else 0):
-                found.setdefault(length, {}).setdefault(np.array(own[k:k + length], np.int32).tobytes(), set()).add(item)
+                found.setdefault(length, {}).setdefault(np.array(own[k:k + length], np.int32).tobytes(), set()).update(() if item is None else (item,))
         self.tables = []
         for length, windows in sorted(found.items()):
             ids = np.frombuffer(b"".join(windows), np.int32).reshape(-1, length)
@@ -83,7 +83,7 @@ class Windows:
         return len(own), spans, sorted(items)
 
 
-def _scan(docs: DataFrame, items: list[tuple[str, str | None]], window: int) -> DataFrame:
+def _scan(docs: DataFrame, items: list[tuple[str | None, str | None]], window: int) -> DataFrame:
     """``docs`` with the columns of HITS, those of an earlier pass included."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     tables: list[Windows] = []
@@ -113,10 +113,11 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
     ``benchmark`` has item_id and text. Null and empty texts have no words and no windows; an
     item of fewer words than ``window`` is one window. Repeated rows count on their own.
+    The words of items without an id count in n_hit and contaminated, but not in n_items and items.
     """
     spark = docs.sparkSession
     small_batches(spark)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, ceil(chars / slice_chars))
     found, scratch = docs, Scratch(spark, "benchmark-scan")
