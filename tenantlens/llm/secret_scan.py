@@ -1,6 +1,6 @@
 """Secrets in texts, with a random forest that takes out false positives.
 
-Long runs of key-like characters are candidates. The forest judges each by its length, its changes
+Long runs of key-like characters are candidates, and so is whatever is assigned to a credential name. The forest judges each by its length, its changes
 between kinds of characters, the share of it that known words cover, the path it comes from and
 the words beside it. Spark's own functions and its machine-learning library do all the work.
 """
@@ -15,13 +15,24 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.scratch import Scratch
 
-# Sixteen or more key-like characters in a row, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
-CREDENTIAL = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential)\W{0,8}$"
-ASSIGNED = r"""[=:]\s*["'`]?$"""
-PLACEHOLDER = r"(?i)(example|sample|dummy|changeme|placeholder|xxxx|1234567)"
+NAME = r"(?i:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|auth|credential)"
+# Sixteen or more key-like characters in a row, with a digit among them; not the name that a credential is assigned to.
+KEY_LIKE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?![A-Za-z0-9_-]*" + NAME + r"""[\\"'`\])]{0,2}[ \t]{0,3}[=:](?!=))"""
+            r"[A-Za-z0-9+/_-]{16,}={0,2}")
+ASSIGNING = NAME + r"""[\\"'`\])]{0,2}[ \t]{0,3}[=:]{1,3}>?\s{0,3}"""
+# What stands for a value that is elsewhere, or for none: variables, templates, masks, types and empty values.
+REFERENCE = r"""(?:\$[{(]|\$[A-Z_]+\b|\{\{|<[^<>\r\n]*>|%[sd]\b|\*+(?![^\s"'`])|(?i:none|null|nil|true|false|undefined|str|string|bytes)(?![^\s"'`,;)\]}]))"""
+CODE = r"(?:[A-Za-z_][\w.]*[(\[]|(?:self|this|os|process|config|settings|args|options|request|env)\.[A-Za-z_])"
+# Any value assigned to a credential name: up to the closing quote, or else up to a space or quote. The first test is quick and rules out most places.
+ASSIGNED_VALUE = r"""(?<=[=:>\s"'`])(?<=[=:]>?\s{0,3}\\?["'`]?)(?:""" + "|".join(
+    [rf"(?<={ASSIGNING}\\?{quote})(?!{REFERENCE})[^{quote}\r\n]+?(?=\\?{quote})" for quote in "\"'`"]
+    + [rf"""(?<={ASSIGNING})(?![=:>]+(?:[\s"'`]|$)|{REFERENCE}|{CODE})[^\s"'`\\][^\s"'`]*(?<![.,;)\]}}\\])"""]) + ")"
+CANDIDATE = f"{ASSIGNED_VALUE}|{KEY_LIKE}"
+CREDENTIAL = NAME + r"\W{0,13}$"
+ASSIGNED = r"""[=:]>?\s*\\?["'`]?$"""
+PLACEHOLDER = r"(?i)(example|sample|dummy|changeme|placeholder|xxxx|1234567|your[ _-]|\*{3})"
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|docs?)([/_.-]|$)"
-FEATURES = ("length", "changes", "digits", "different", "known", "credential", "assigned", "quoted", "test_path", "placeholder")
+FEATURES = ("length", "changes", "digits", "different", "known", "credential", "assigned", "quoted", "test_path", "placeholder", "prose")
 CONTEXT = 48
 MARK = "[secret removed]"
 
@@ -39,6 +50,8 @@ def candidates(cut: DataFrame, path: str) -> DataFrame:
     return each.select(
         "row", "number", "position", "value", (before + earlier).alias("start"),
         F.right(F.get("between", F.col("position")), F.lit(CONTEXT)).alias("before"),
+        # a credential name can be part of the candidate before
+        F.right(F.concat(F.coalesce(F.get("values", F.col("position") - 1), F.lit("")), F.get("between", F.col("position"))), F.lit(CONTEXT)).alias("lead"),
         F.left(F.get("between", F.col("position") + 1), F.lit(CONTEXT)).alias("after"),
         F.coalesce(F.col(f"row.{path}").cast("string"), F.lit("")).alias("path"))
 
@@ -65,20 +78,24 @@ def features(found: DataFrame, known: list[str]) -> DataFrame:
         "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / size,
         "different": F.size(F.array_distinct(F.split(F.lower(value), ""))).cast("double"),
         "known": 1 - F.length(rest) / size,
-        "credential": flag(F.col("before").rlike(CREDENTIAL)),
-        "assigned": flag(F.col("before").rlike(ASSIGNED)),
+        "credential": flag(F.col("lead").rlike(CREDENTIAL)),
+        "assigned": flag(F.col("lead").rlike(ASSIGNED)),
         "quoted": flag(F.col("after").rlike("^[\"'`]")),
         "test_path": flag(F.col("path").rlike(TEST_PATH)),
         "placeholder": flag(value.rlike(PLACEHOLDER)),
+        # a plain word after a colon, in a sentence that goes on
+        "prose": flag(F.col("lead").rlike(r":\s*$") & value.rlike(r"^\p{L}+$") & F.col("after").rlike(r"^[,;]? +\p{L}")),
     })
 
 
 def label(found: DataFrame) -> DataFrame:
     """Findings that need no judgement, with ``is_secret``: a varied value assigned to a credential
-    name is one; a plain number, a placeholder and a value made of known words is none."""
-    sure = (F.col("credential") + F.col("assigned") == 2) & (F.col("different") >= 10) & (F.col("placeholder") == 0) & (F.col("known") < 0.5)
-    none = (F.col("digits") == 1) | (F.col("placeholder") == 1) | (F.col("known") >= 0.5)
-    return found.withColumn("is_secret", F.when(sure, 1.0).when(none & (F.col("credential") == 0), 0.0)).where("is_secret is not null")
+    name is one; a placeholder and a word of a sentence is none, nor is a plain number or a value
+    made of known words without such a name."""
+    clear = (F.col("placeholder") == 1) | (F.col("prose") == 1)
+    sure = (F.col("credential") + F.col("assigned") == 2) & (F.col("different") >= 5) & ~clear & (F.col("known") < 0.5)
+    none = (F.col("digits") == 1) | (F.col("known") >= 0.5)
+    return found.withColumn("is_secret", F.when(sure, 1.0).when(clear | none & (F.col("credential") == 0), 0.0)).where("is_secret is not null")
 
 
 def learn(labelled: DataFrame, most: int = 20000, trees: int = 20, depth: int = 5) -> RandomForestClassificationModel | None:
