@@ -36,7 +36,7 @@ NOTICES = {
 def _pattern(notice: str, errors: int) -> regex.Pattern:
     """Finds the notice with up to ``errors`` errors in each part outside brackets."""
     parts = regex.split(r"[\[\]]", notice)
-    return regex.compile("(?b)" + "".join(
+    return regex.compile("(?e)" + "".join(
         rf"(?<![^ ]){regex.escape(part)}(?![^ ])" if k % 2 else f"(?:{regex.escape(part)}){{e<={errors}}}" for k, part in enumerate(parts) if part))
 
 
@@ -72,8 +72,11 @@ class Notices:
         for number, spans in near.items():
             notice, label, errors, pattern = self.notices[number]
             for start, end in spans:
-                for match in pattern.finditer(text, max(0, start), min(end, len(text))):
+                at = max(0, start)
+                while match := pattern.search(text, at, min(end, len(text))):
+                    at = match.start() + 1
                     if sum(match.fuzzy_counts) <= errors:
+                        at = match.end()
                         found.append((label, match.start(), match.end(), 1 - sum(match.fuzzy_counts) / len(notice)))
         return found
 

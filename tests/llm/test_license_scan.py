@@ -16,3 +16,9 @@ NOTICES = license_scan.Notices(license_scan.NOTICES)
     ("Licensed under the APSL license, version 2.0", ""), ("Licensed undr the Apache Licence, Version 2.0", "apache")])
 def test_only_the_common_wording_may_have_errors(text, labels):
     assert license_scan.scan(text, NOTICES)[5] == labels
+
+
+@pytest.mark.parametrize("copies", [("mozilla publc license", "mozilla public license"), ("relesed under the mit license", "released under the mit license")])
+def test_copies_side_by_side_are_all_found(copies):
+    for text, exact in ((" ".join(copies), [False, True]), (" ".join(reversed(copies)), [True, False])):
+        assert [span["similarity"] == 1 for span in license_scan.scan(text, NOTICES)[7]] == exact
