@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.llm import (decontamination, language_id, license_scan, packing, quality_rules, quality_votes, secret_scan, simhash,
-                            token_counts, token_files)
+from tenantlens.llm import (decontamination, language_id, license_scan, packing, quality_rules, quality_votes, repeated_passages, secret_scan,
+                            simhash, token_counts, token_files)
 from tenantlens.llm.scratch import Scratch
 
 
@@ -79,3 +79,11 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every secret found in the documents, by place and hash."""
     return secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are gone."""
+    found = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["to"] - run["from"])
+    return found.select("doc_id", (F.length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,0 +1,86 @@
+"""The sorted suffixes of many short strings, built column by column.
+
+Each round puts one more symbol in front of the latest suffix of every string. Where the new
+suffix belongs follows from the Burrows-Wheeler transform so far: suffixes that begin with the
+same symbol are in the order of what comes behind it. The length that each suffix shares with the
+one before it is kept up to date in the same pass, from the least shared length between the two
+places. No suffix is ever compared letter by letter.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+END = 0xFF  # stands in no UTF-8 text
+
+
+class Suffixes(NamedTuple):
+    """In sorted order: the string, the suffix's length, and what it shares with the one before."""
+    string: np.ndarray
+    length: np.ndarray
+    shared: np.ndarray
+
+
+def _least(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The least of ``values[first..last]`` for many ranges at once."""
+    power = np.frexp(last - first + 1)[1] - 1
+    least, table = np.empty(len(first), values.dtype), values
+    for k in range(int(power.max(initial=0)) + 1):
+        own = np.flatnonzero(power == k)
+        least[own] = np.minimum(table[first[own]], table[last[own] - (1 << k) + 1])
+        table = np.minimum(table[:-(1 << k)], table[1 << k:])
+    return least
+
+
+def sort_suffixes(strings: list[bytes]) -> Suffixes:
+    """All suffixes of ``strings``, empty ones included; equal ones are in order of their string."""
+    sizes = np.array([len(s) for s in strings])
+    text, ends = np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes)
+    n = len(strings)
+    string, length, shared = np.arange(n, dtype=np.int32), np.zeros(n, np.uint16), np.zeros(n, np.uint16)
+    before, newest = np.full(n, END, np.uint8), np.ones(n, bool)  # before: the transform
+    for column in range(1, int(sizes.max(initial=0)) + 1):
+        at = np.flatnonzero(newest)
+        at = at[sizes[string[at]] >= column]
+        before[at] = text[ends[string[at]] - column]
+        order = np.argsort(before, kind="stable")[:np.count_nonzero(before != END)]
+        new = np.zeros(len(before), bool)
+        new[at] = True
+        new = new[order]
+        # a new suffix changes the length shared at its own place and at the next one
+        touched = np.flatnonzero(new | np.r_[False, new[:-1]])
+        touched = touched[touched > 0]
+        left, right = order[touched - 1], order[touched]
+        same = before[left] == before[right]
+        common = np.zeros(len(touched), np.uint16)
+        common[same] = 1 + _least(shared, left[same] + 1, right[same])
+
+        newest = np.r_[np.zeros(n, bool), new]
+        old, came = ~newest, order[new]
+
+        def merged(values: np.ndarray, fresh: np.ndarray | int) -> np.ndarray:
+            out = np.empty(len(newest), values.dtype)
+            out[old], out[newest] = values, fresh
+            return out
+
+        string, length, shared, before = merged(string, string[came]), merged(length, column), merged(shared, 0), merged(before, END)
+        shared[n + touched] = common
+    return Suffixes(string, length, shared)
+
+
+def repeated_windows(strings: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(string, start) of every window of ``size`` bytes that an earlier string holds too."""
+    found = sort_suffixes(strings)
+    enough = found.length >= size
+    string, length, opens = found.string[enough], found.length[enough], found.shared[enough] < size
+    if not len(string):
+        return string, length
+    opens[0] = True
+    first = np.minimum.reduceat(string, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    again = string > first
+    string = string[again]
+    start = np.array([len(s) for s in strings])[string] - length[again]
+    order = np.lexsort((start, string))
+    return string[order], start[order]
