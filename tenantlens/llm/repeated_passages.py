@@ -5,8 +5,8 @@ equal ones. Equal windows have equal anchors at equal places, so windows can be
 anchor, and neighbouring windows with one anchor travel as one short string, a piece. Anchors and
 pieces that occur once drop out by counting hashes. Of equal pieces, all but the first are repeats
 as a whole. What is left are different pieces around one anchor, as where a passage begins or
-ends; a task sorts the suffixes of its pieces column by column (``suffix_order``) and finds the
-windows that they share.
+ends; a task lines them up at their anchors, sorts their suffixes column by column
+(``column_order``) and finds the windows that they share.
 
 An anchor with more pieces than a task should hold is split: the windows that reach further to the
 left of it get an anchor that is longer on that side, the others one that is longer on the right.
@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 
 from tenantlens.llm.arrow import slices, small_batches
 from tenantlens.llm.scratch import Scratch
-from tenantlens.llm.suffix_order import repeated_windows
+from tenantlens.llm.column_order import repeated_windows
 
 SIZE = 100
 ANCHOR = 32
 SEED = 42
 # Pieces of one anchor that a task takes at once; more are split.
-BLOCK = 5_000
+BLOCK = 50_000
 # Pieces whose suffixes are sorted together.
 TOGETHER = 4_000
 DOC = ["doc_id", "twin"]
-PLACE = [*DOC, "start"]
-FORM = ["length", "offset"]  # of a piece: its bytes, and where in them the anchor begins
+# ``at`` holds where a piece starts, its length, and where in it the anchor begins, as one number
+# (12 bits each for the last two), as there may be a piece for every 35 bytes of text.
+PLACE = [*DOC, "at"]
 
 
 def cut_pieces(text: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,22 +81,34 @@ def pieces(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 _signed([digest(data[a:a + ANCHOR], SEED) for a in anchor.tolist()]),
                 _signed([digest(data[a:b + size], SEED) for a, b in zip(first.tolist(), last.tolist())]),
-                *(batch.column(c).take(pa.array(doc)) for c in DOC), pa.array(first - bounds[doc]), pa.array((last - first + size).astype(np.int32)), pa.array((anchor - first).astype(np.int32))],
-                ["anchor", "piece", *PLACE, *FORM])
+                *(batch.column(c).take(pa.array(doc)) for c in DOC), pa.array((first - bounds[doc]) << 24 | (last - first + size) << 12 | (anchor - first))],
+                ["anchor", "piece", *PLACE])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"anchor long, piece long, doc_id {kind}, twin long, start long, length int, offset int")
+    return docs.mapInArrow(run, f"anchor long, piece long, doc_id {kind}, twin int, at long")
 
 
-def settle(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _start() -> F.Column:
+    return F.shiftright("at", 24)
+
+
+def _length() -> F.Column:
+    return F.shiftright("at", 12).bitwiseAND(F.lit(4095))
+
+
+def settle(found: DataFrame, scratch: Scratch, step: int) -> tuple[DataFrame, DataFrame]:
     """Equal pieces against each other: the repeats as spans of their documents, and the first of
-    each kind where an anchor has several kinds."""
+    each kind where an anchor has several kinds.
+
+    Counts are written before they are joined, so that Spark can split a very common piece's rows.
+    """
     own = F.struct(*[c for c in found.columns if c not in ("anchor", "piece")])
-    kinds = found.groupBy("anchor", "piece").agg(F.min(own).alias("first"))
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeats = found.join(kinds, ["anchor", "piece"]).where(~own.eqNullSafe(F.col("first"))).select(
-        *DOC, F.col("start").alias("from"), (F.col("start") + F.col("length")).alias("to"))
-    return repeats, kinds.join(several, "anchor").select("anchor", "piece", "first.*")
+    kinds = scratch.store(found.groupBy("anchor", "piece").agg(F.min(own).alias("first"), F.count("*").alias("n")), f"kinds-{step}")
+    repeats = found.join(kinds.where("n > 1").drop("n"), ["anchor", "piece"]).where(~own.eqNullSafe(F.col("first"))).select(
+        *DOC, _start().alias("from"), (_start() + _length()).alias("to"))
+    several = scratch.store(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), f"anchors-{step}")
+    mixed = kinds.join(several, "anchor", "left_semi").select("anchor", "piece", "first.*")
+    return scratch.store(repeats, f"spans-{step}"), scratch.store(mixed, f"mixed-{step}")
 
 
 def _with_lists(docs: DataFrame, rows: DataFrame, name: str, *columns: str, how: str = "inner") -> DataFrame:
@@ -107,8 +120,10 @@ def _with_lists(docs: DataFrame, rows: DataFrame, name: str, *columns: str, how:
 
 def with_bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``wanted`` pieces with their bytes as ``body``."""
-    bare = F.transform("wanted", lambda p: p.withField("body", F.substring("bytes", (p["start"] + 1).cast("int"), p["length"])))
-    asked = _with_lists(docs, wanted, "wanted", "anchor", "piece", "start", *FORM).withColumn("bytes", F.col("text").cast("binary"))
+    parts = wanted.select("*", _start().alias("start"), _length().alias("length"))
+    bare = F.transform("wanted", lambda p: F.struct(p["anchor"].alias("anchor"), p["piece"].alias("piece"), p["at"].alias("at"), F.substring(
+        "bytes", (p["start"] + 1).cast("int"), p["length"].cast("int")).alias("body")))
+    asked = _with_lists(docs, parts, "wanted", "anchor", "piece", "at", "start", "length").withColumn("bytes", F.col("text").cast("binary"))
     # rows that repeat a document whole ask for the same pieces
     return asked.select(*DOC, F.inline(bare)).dropDuplicates(["anchor", *PLACE])
 
@@ -119,27 +134,29 @@ def narrowed(crowded: DataFrame, size: int) -> DataFrame:
     ``span`` is the anchor's length. A half's windows all hold the bytes next to the anchor on their
     side, which become part of it, so an anchor is as long as a window after a few rounds.
     """
-    half = F.ceil((F.lit(size) - F.col("span")) / 2).cast("int")
+    half = F.ceil((F.lit(size) - F.col("span")) / 2)
     skipped = F.greatest(F.lit(0), F.col("offset") - half + 1)
-    left = F.struct(F.col("start"), F.least("length", F.col("offset") - half + size).alias("length"), (F.col("offset") - half).alias("offset"),
-                    (F.col("span") + half).alias("span"), F.lit(0).alias("skipped"))
-    right = F.struct((F.col("start") + skipped).alias("start"), (F.col("length") - skipped).alias("length"), (F.col("offset") - skipped).alias("offset"),
-                     (F.lit(size + 1) - half).alias("span"), skipped.alias("skipped"))
-    halves = crowded.select(*DOC, "body", F.explode(F.array(left, right)).alias("h")).where((F.col("h.offset") >= 0) & (F.col("h.length") >= size))
-    cut = halves.select(*DOC, "h.*", F.expr("substring(body, h.skipped + 1, h.length)").alias("body"))
-    return cut.select(F.xxhash64("span", F.expr("substring(body, offset + 1, span)")).alias("anchor"), F.xxhash64("body").alias("piece"),
-                      *PLACE, *FORM, "span", "body")
+    left = F.struct(F.lit(0).cast("long").alias("skipped"), F.least("length", F.col("offset") - half + size).alias("length"),
+                    (F.col("offset") - half).alias("offset"), (F.col("span") + half).alias("span"))
+    right = F.struct(skipped.alias("skipped"), (F.col("length") - skipped).alias("length"), (F.col("offset") - skipped).alias("offset"), (F.lit(size + 1) - half).alias("span"))
+    parts = crowded.select(*DOC, "body", "span", _start().alias("start"), _length().alias("length"), F.col("at").bitwiseAND(F.lit(4095)).alias("offset"))
+    halves = parts.select(*DOC, "body", "start", F.explode(F.array(left, right)).alias("h")).where((F.col("h.offset") >= 0) & (F.col("h.length") >= size))
+    at = F.expr("shiftleft(start + h.skipped, 24) | shiftleft(h.length, 12) | h.offset")
+    cut = halves.select(*DOC, at.alias("at"), F.col("h.offset").cast("int").alias("offset"), F.col("h.span").cast("int").alias("span"),
+                        F.expr("substring(body, int(h.skipped) + 1, int(h.length))").alias("body"))
+    return cut.select(F.xxhash64("span", F.expr("substring(body, offset + 1, span)")).alias("anchor"), F.xxhash64("body").alias("piece"), *PLACE, "span", "body")
 
 
 def shared_windows(bodies: DataFrame, size: int) -> DataFrame:
     """Spans of ``bodies`` that an earlier piece of the same anchor holds too."""
     def spans(rows: pa.Table) -> pa.RecordBatch:
-        piece, start = repeated_windows(rows["body"].to_pylist(), size)
+        at = rows["at"].to_numpy()
+        piece, start = repeated_windows(rows["body"].to_pylist(), at & 4095, size)
         opens = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (start[1:] != start[:-1] + 1)]) if len(piece) else piece
         closes = np.r_[opens[1:], len(piece)][:len(opens)] - 1
-        own = rows.take(pa.array(piece[opens])).combine_chunks()
-        place = own["start"].to_numpy()
-        return pa.RecordBatch.from_arrays([*(own[c].combine_chunks() for c in DOC), pa.array(place + start[opens]), pa.array(place + start[closes] + size)], [*DOC, "from", "to"])
+        own = rows.select(DOC).take(pa.array(piece[opens])).combine_chunks()
+        start += at[piece] >> 24
+        return pa.RecordBatch.from_arrays([*(own[c].combine_chunks() for c in DOC), pa.array(start[opens]), pa.array(start[closes] + size)], [*DOC, "from", "to"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -159,26 +176,28 @@ def shared_windows(bodies: DataFrame, size: int) -> DataFrame:
 
     kind = bodies.schema["doc_id"].dataType.simpleString()
     return (bodies.select("anchor", *PLACE, "body").repartition("anchor").sortWithinPartitions("anchor", *PLACE)
-            .mapInArrow(run, f"doc_id {kind}, twin long, `from` long, `to` long"))
+            .mapInArrow(run, f"doc_id {kind}, twin int, `from` long, `to` long"))
 
 
 def find_repeats(docs: DataFrame, size: int, scratch: Scratch) -> DataFrame:
     """Spans (from, to) of ``docs`` (doc_id, twin, text) whose windows all begin earlier too; they may overlap."""
     found = scratch.store(pieces(docs, size), "pieces")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeats, mixed = settle(found.join(often, "anchor", "left_semi"))
-    spans = scratch.store(repeats, "spans-0")
-    bodies = scratch.store(with_bodies(docs, mixed).withColumn("span", F.lit(ANCHOR)), "bodies-0")
+    often = scratch.store(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "often")
+    several = scratch.store(found.join(often, "anchor", "left_semi"), "several")
+    scratch.drop("pieces")
+    spans, mixed = settle(several, scratch, 0)
+    scratch.drop("several")
+    bodies = scratch.store(with_bodies(docs, mixed).withColumn("span", F.lit(ANCHOR)), "bodies")
     step = 0
     while True:
-        crowded = bodies.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("anchor")
+        crowded = scratch.store(bodies.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("anchor"), f"crowded-{step}")
         if crowded.isEmpty():
-            return spans.unionByName(shared_windows(bodies, size))
+            return spans.unionByName(scratch.store(shared_windows(bodies, size), f"shared-{step}"))
+        spans = spans.unionByName(scratch.store(shared_windows(bodies.join(crowded, "anchor", "left_anti"), size), f"shared-{step}"))
+        halves = scratch.store(narrowed(bodies.join(crowded, "anchor", "left_semi"), size), f"halves-{step}")
         step += 1
-        repeats, mixed = settle(narrowed(bodies.join(crowded, "anchor", "left_semi"), size))
-        spans = spans.unionByName(scratch.store(repeats, f"spans-{step}"))
-        rest = bodies.join(crowded, "anchor", "left_anti")
-        bodies = scratch.store(rest.unionByName(mixed), f"bodies-{step}")
+        repeats, bodies = settle(halves, scratch, step)
+        spans = spans.unionByName(repeats)
 
 
 def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
@@ -191,8 +210,8 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    known = docs.select("doc_id", F.xxhash64(text).alias("twin"), text.alias("text"))
-    spans = find_repeats(known, size, Scratch(docs.sparkSession, "repeated-passages"))
+    known = docs.select("doc_id", F.hash(text).alias("twin"), text.alias("text"))
+    spans = find_repeats(known, size, Scratch(docs.sparkSession, "repeated-passages", tidy=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantlens.session import checkpoint_root
 
 
+# Spark removes a query's shuffle files once the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
-    def __init__(self, spark: SparkSession, label: str):
+    """``tidy`` frees the disk that writing a table took as soon as the table is written."""
+
+    def __init__(self, spark: SparkSession, label: str, tidy: bool = False):
         self.spark = spark
+        self.tidy = tidy
         self.folder = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
 
@@ -24,7 +31,12 @@ class Scratch:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return the table read back."""
-        df.write.option("compression", "zstd").parquet(self.path(name))
+        before = self.spark.conf.get(CLEANUP, "false")
+        self.spark.conf.set(CLEANUP, str(self.tidy or before == "true").lower())
+        try:
+            df.write.option("compression", "zstd").parquet(self.path(name))
+        finally:
+            self.spark.conf.set(CLEANUP, before)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import random
 
+import numpy as np
 import pytest
 
 from tenantlens.llm import repeated_passages
+from tenantlens.llm.column_order import repeated_windows
 from tenantlens.llm.repeated_passages import remove_repeats
-from tenantlens.llm.suffix_order import sort_suffixes
 
 
 def direct(docs: dict, size: int) -> dict:
@@ -64,11 +64,16 @@ def test_odd_rows_and_extra_columns(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_suffixes_equal_a_direct_sort():
+def test_windows_equal_a_direct_search():
     rng = random.Random(1)
-    for _ in range(100):
-        strings = ["".join(rng.choice("aab") for _ in range(rng.randint(0, 20))).encode() for _ in range(rng.randint(1, 12))]
-        result = sort_suffixes(strings)
-        expected = sorted((s[len(s) - n:], i, n) for i, s in enumerate(strings) for n in range(len(s) + 1))
-        assert list(zip(result.string.tolist(), result.length.tolist())) == [(i, n) for _, i, n in expected]
-        assert result.shared.tolist() == [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(expected, expected[1:])]
+    for _ in range(200):
+        anchor = "".join(rng.choice("ab") for _ in range(3))
+        sides = [("".join(rng.choice("aab") for _ in range(rng.randint(0, 6))), "".join(rng.choice("aab") for _ in range(rng.randint(0, 6)))) for _ in range(rng.randint(1, 12))]
+        seen, expected = {}, []
+        for i, (left, right) in enumerate(sides):
+            for start in range(len(left + anchor + right) - 4):
+                window = start - len(left), (left + anchor + right)[start:start + 5]
+                if seen.setdefault(window, i) != i:
+                    expected.append((i, start))
+        string, start = repeated_windows([(a + anchor + b).encode() for a, b in sides], np.array([len(a) for a, _ in sides]), 5)
+        assert list(zip(string.tolist(), start.tolist())) == expected
