@@ -56,10 +56,10 @@ class Grams:
         """Each k-gram's position and the distance to its next occurrence, where there is one."""
         while 2 * self.length <= k:
             at, key = self._pairs(2 * self.length)
-            same = key[1:] == key[:-1]
-            twice = np.r_[same, False] | np.r_[False, same]
+            again = np.r_[False, key[1:] == key[:-1]][:len(key)]  # the key before is the same
+            twice = again | np.r_[again[1:], False][:len(key)]
             self.names = np.zeros_like(self.names)
-            self.names[at[twice]] = np.cumsum(~np.r_[False, same])[twice]
+            self.names[at[twice]] = np.cumsum(~again)[twice]
             self.length *= 2
         at, key = self._pairs(k)
         same = np.flatnonzero(key[1:] == key[:-1])

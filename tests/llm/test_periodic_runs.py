@@ -63,6 +63,11 @@ def test_runs_equal_a_direct_search():
         assert got[i] == direct_runs(words), words
 
 
+def test_words_that_never_repeat():
+    assert [len(part) for part in find_runs(np.r_[1:400, 0], np.array([399]))] == [0, 0, 0]
+    assert [len(part) for part in find_runs(np.array([0]), np.array([0]))] == [0, 0, 0]
+
+
 def test_odd_rows_and_extra_columns(spark):
     loop = "x y z\t" * 9 + "end"
     rows = [(1, None, "k"), (2, "", "k"), (3, loop, None), (3, loop, None), (None, " \n ", "k"), (4, "word " * 30_000, "k"), (5, "ä b", "k")]
