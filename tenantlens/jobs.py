@@ -304,6 +304,13 @@ def attribute_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.attribute_change_log(model(spark, tables_dir).item_history)
 
 
+def refresh_failure_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What last changed before each failed refresh: the item, its datasources or their gateways."""
+    m = model(spark, tables_dir)
+    return diagnostics.refresh_failure_changes(m.fact_refresh, diagnostics.attribute_change_log(m.item_history),
+                                               m.datasource_history, m.gateway_history)
+
+
 def access_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each principal gained, lost or changed access to a workspace or item."""
     m = model(spark, tables_dir)

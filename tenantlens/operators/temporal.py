@@ -44,6 +44,23 @@ def lookup_current(left: DataFrame, versions: DataFrame, on: Mapping[str, str],
     return left.join(right, cond, "left").drop(*[f"_cur_k{i}" for i in range(len(on))])
 
 
+def latest_change(marks: DataFrame, changes: DataFrame, keys: Sequence[str], day: str,
+                  changed: str) -> DataFrame:
+    """Each distinct (keys, ``day``) of ``marks`` with the latest ``changed`` day of the same keys up
+    to and including it, as ``changed``; NULL where nothing had changed yet.
+
+    Marks and changes go through one ordered pass per key. Both count once a day, so no key holds
+    more rows than twice the days of the calendar.
+    """
+    stream = marks.select(*keys, F.col(day).alias("_day"), F.lit(True).alias("_marked")).unionByName(
+        changes.select(*keys, F.col(changed).alias("_day"), F.lit(False).alias("_marked"))).distinct()
+    so_far = (Window.partitionBy(*keys).orderBy("_day")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    last = F.max(F.when(~F.col("_marked"), F.col("_day"))).over(so_far)
+    return stream.withColumn(changed, last).where("_marked").select(
+        *keys, F.col("_day").alias(day), changed)
+
+
 _NO_BUCKET = -(2 ** 62)
 
 

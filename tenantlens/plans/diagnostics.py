@@ -4,13 +4,14 @@ operations, who can reach what, gateway impact, inventory and access over time."
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.functions.columns import exact_sum, json_field
 from tenantlens.operators.history import change_log, current_versions, state_as_of, valid_at
-from tenantlens.operators.temporal import lookback_summary, point_in_time_join
+from tenantlens.operators.temporal import latest_change, lookback_summary, point_in_time_join
 from tenantlens.sources.lookups import failed_responses
 
 LOOKBACK_HOURS = 24
@@ -95,6 +96,49 @@ def gateway_impact(refreshes: DataFrame, datasource_history: DataFrame,
                           "gateway_name", "gateway_status")
 
 
+def version_changes(history: DataFrame, owner: str) -> DataFrame:
+    """(owner, changed_on): the days on which versions of an owner began or ended, without the day
+    on which its first one began."""
+    edges = history.select(owner, F.explode(F.array("valid_from", "valid_to")).alias("changed_on"),
+                           F.min("valid_from").over(Window.partitionBy(owner)).alias("_first"))
+    return edges.where(F.col("changed_on") > F.col("_first")).select(owner, "changed_on")
+
+
+def refresh_failure_changes(refreshes: DataFrame, item_changes: DataFrame, datasource_history: DataFrame,
+                            gateway_history: DataFrame) -> DataFrame:
+    """For each failed refresh, when its item, its datasource links and the gateways used by them
+    that day last changed, and whether that was after the last run that did not fail.
+
+    The three kinds of change are searched in one pass, once per item and day however many runs
+    failed that day. A kind without any change up to the day gives no row.
+    """
+    started = F.unix_micros("start_time")
+    earlier = Window.partitionBy("item_id").orderBy(started).rangeBetween(Window.unboundedPreceding, -1)
+    succeeded = F.when(~F.coalesce("is_failure", F.lit(False)), F.col("start_time"))
+    failures = refreshes.where(F.col("start_time").isNotNull()).select(
+        "refresh_id", "item_id", "start_time", F.to_date("start_time").alias("day"), "is_failure",
+        F.max(succeeded).over(earlier).alias("last_success")).where("is_failure")
+    days = failures.select("item_id", "day").distinct()
+    links = datasource_history.where(F.col("gateway_id").isNotNull())
+    used = days.join(links, (days["item_id"] == links["dataset_id"]) & valid_at(F.col("day"))).select(
+        "item_id", "day", F.col("gateway_id").alias("owner")).distinct()
+
+    own = [(source, days.withColumn("owner", F.col("item_id"))) for source in ("item", "datasource")]
+    asked = reduce(DataFrame.unionByName, (
+        table.select(F.lit(source).alias("source"), "item_id", "owner", "day") for source, table in [*own, ("gateway", used)]))
+    changes = reduce(DataFrame.unionByName, (
+        table.select(F.lit(source).alias("source"), F.col(owner).alias("owner"), "changed_on") for source, owner, table in [
+            ("item", "item_id", item_changes), ("datasource", "dataset_id", version_changes(datasource_history, "dataset_id")),
+            ("gateway", "gateway_id", version_changes(gateway_history, "gateway_id"))]))
+    latest = latest_change(asked, changes, ["source", "owner"], "day", "changed_on").where("changed_on is not null")
+    found = asked.join(latest, ["source", "owner", "day"]).groupBy("item_id", "day", "source").agg(
+        F.max("changed_on").alias("last_changed_on"))
+    return failures.join(found, ["item_id", "day"]).select(
+        "refresh_id", "item_id", "start_time", "source", "last_changed_on",
+        F.datediff("day", "last_changed_on").alias("days_before"),
+        F.coalesce(F.to_date("last_success") < F.col("last_changed_on"), F.lit(True)).alias("since_last_success"))
+
+
 def inventory_as_of(item_history: DataFrame, day: dt.date | str) -> DataFrame:
     """The item inventory as it stood on a past day."""
     return state_as_of(item_history, day).select(

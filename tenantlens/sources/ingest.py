@@ -47,8 +47,12 @@ def normalize_refreshes(raw: DataFrame) -> DataFrame:
     """One row per refresh run (``request_id``), from its earliest fetch.
 
     Datasets that never refreshed are dropped; a run first seen while running keeps that
-    first sighting. An error payload that was JSON-encoded twice is unwrapped once.
+    first sighting. An error payload that was JSON-encoded twice is unwrapped once. The figures of
+    the last seven days are left out where ``raw`` lacks them, as early fetches do.
     """
+    figures = {"refresh_count": "refresh_count_7d", "refresh_failures": "refresh_failures_7d",
+               "average_duration": "avg_duration_seconds_7d"}
+    figures = {given: name for given, name in figures.items() if given in raw.columns}
     runs = raw.where(F.col("last_refresh").isNotNull()).select(
         F.col("last_refresh.request_id").alias("refresh_id"), "fetched_at", "dataset_id",
         F.col("last_refresh.refresh_type").alias("refresh_type"),
@@ -56,17 +60,14 @@ def normalize_refreshes(raw: DataFrame) -> DataFrame:
         F.col("last_refresh.end_time").alias("end_text"),
         F.col("last_refresh.status").alias("status"),
         F.col("last_refresh.service_exception_json").alias("error_text"),
-        F.col("refresh_count").alias("refresh_count_7d"),
-        F.col("refresh_failures").alias("refresh_failures_7d"),
-        F.col("average_duration").alias("avg_duration_seconds_7d"),
+        *[F.col(given).alias(name) for given, name in figures.items()],
         F.col("fetched_date").alias("ingestion_date"))
     first = first_sighting(runs, ["refresh_id"], ["fetched_at"])
     return first.select(
         "refresh_id", "dataset_id", "refresh_type",
         parse_utc_timestamp("start_text").alias("start_time"),
         parse_utc_timestamp("end_text").alias("end_time"), "status",
-        unwrap_json_string("error_text").alias("error_json"), "refresh_count_7d",
-        "refresh_failures_7d", "avg_duration_seconds_7d", "ingestion_date")
+        unwrap_json_string("error_text").alias("error_json"), *figures.values(), "ingestion_date")
 
 
 def normalize_job_runs(raw: DataFrame) -> DataFrame:
