@@ -3,8 +3,9 @@
 Every job is a function ``(spark, tables_dir, **parameters) -> DataFrame``. The folder
 holds one Parquet table per raw source (``capacity_snapshots``, ``workspace_snapshots``,
 ``item_snapshots``, ``gateway_snapshots``, ``lookup_responses``, ``activity_events``,
-``refresh_records``, ``job_runs``, ``item_usage``, ``cu_buckets``). Jobs return lazy
-DataFrames; nothing is collected. Jobs that keep state between runs (the daily run, the
+``refresh_records``, ``job_runs``, ``item_usage``, ``cu_buckets``). Load jobs (histories, typed and
+enriched logs, the forecast) store their table below ``out_dir`` and return it as stored; called
+again on one folder, they add only what is new. The others return lazy DataFrames. Jobs that keep state between runs (the daily run, the
 history replay and the streams) live in :mod:`tenantlens.plans.daily_run` and
 :mod:`tenantlens.streaming`.
 """
@@ -17,8 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.plans import checks, diagnostics, forecast, reports, reviews
+from tenantlens.plans import (checks, diagnostics, forecast, histories, history_store, loads, reports,
+                              reviews)
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
+from tenantlens.session import fresh_state_path
+from tenantlens.sources import ingest
 from tenantlens.sources.ingest import previous_day
 
 HISTORY_NAMES = ("capacity_history", "workspace_history", "item_history", "gateway_history",
@@ -30,46 +34,59 @@ def model(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF)
     return GovernanceModel(spark, tables_dir, as_of)
 
 
+def _folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job stores its tables: the given folder, or a fresh one below the checkpoint folder."""
+    return (out_dir or fresh_state_path(spark, name)).rstrip("/")
+
+
+def _stored_history(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    raw = model(spark, tables_dir).raw(history_store.SOURCES[name][0])
+    root = f"{_folder(spark, out_dir, name)}/bronze"
+    if name in histories.ENDPOINTS:
+        history_store.store_failed_lookups(spark, raw, root)
+    return history_store.advance(spark, raw, root, name)
+
+
 # -- histories -------------------------------------------------------------------------------
-def capacity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capacity_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Day-grain version history of capacities from every daily capacity listing."""
-    return model(spark, tables_dir).capacity_history
+    return _stored_history(spark, tables_dir, "capacity_history", out_dir)
 
 
-def workspace_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workspace_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Day-grain version history of workspaces from every daily workspace listing."""
-    return model(spark, tables_dir).workspace_history
+    return _stored_history(spark, tables_dir, "workspace_history", out_dir)
 
 
-def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Day-grain version history of all items from every daily item listing."""
-    return model(spark, tables_dir).item_history
+    return _stored_history(spark, tables_dir, "item_history", out_dir)
 
 
-def gateway_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gateway_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Day-grain version history of data gateways."""
-    return model(spark, tables_dir).gateway_history
+    return _stored_history(spark, tables_dir, "gateway_history", out_dir)
 
 
-def datasource_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def datasource_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Which datasources each semantic model uses, over time, from landed lookups."""
-    return model(spark, tables_dir).datasource_history
+    return _stored_history(spark, tables_dir, "datasource_history", out_dir)
 
 
-def workspace_role_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workspace_role_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Workspace role assignments over time, from landed lookups."""
-    return model(spark, tables_dir).workspace_role_history
+    return _stored_history(spark, tables_dir, "workspace_role_history", out_dir)
 
 
-def item_share_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_share_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Direct item shares over time, from landed lookups."""
-    return model(spark, tables_dir).item_share_history
+    return _stored_history(spark, tables_dir, "item_share_history", out_dir)
 
 
 # -- loads -----------------------------------------------------------------------------------
-def activity_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def activity_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed activity log, one row per event and batch, with field fallbacks."""
-    return model(spark, tables_dir).activity_log
+    return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "activity_ingest"), "activity")
 
 
 def activity_previous_day(spark: SparkSession, tables_dir: str,
@@ -78,24 +95,24 @@ def activity_previous_day(spark: SparkSession, tables_dir: str,
     return previous_day(model(spark, tables_dir).activity_log, run_date)
 
 
-def refresh_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per refresh run, first sighting wins; never-refreshed datasets dropped."""
-    return model(spark, tables_dir).refresh_log
+    return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "refresh_ingest"), "refreshes")
 
 
-def job_run_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_run_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per job run, first sighting wins, with duration and failure flag."""
-    return model(spark, tables_dir).job_log
+    return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "job_run_ingest"), "job_runs")
 
 
-def item_usage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_usage_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-item usage snapshots with normalised ids."""
-    return model(spark, tables_dir).usage_log
+    return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "item_usage_ingest"), "item_usage")
 
 
-def cu_bucket_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cu_bucket_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per capacity and 30-second bucket, first sighting wins."""
-    return model(spark, tables_dir).buckets
+    return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "cu_bucket_ingest"), "cu_buckets")
 
 
 def failed_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,24 +142,28 @@ def silver_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model(spark, tables_dir).silver_items
 
 
-def silver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_activity(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per audit event (earliest batch wins) with item type, workspace name and failure flag."""
-    return model(spark, tables_dir).silver_activity
+    m = model(spark, tables_dir)
+    return loads.add_activity(ingest.normalize_activity(m.raw("activity_events"), distinct=False), m.silver_items, _folder(spark, out_dir, "silver_activity"))
 
 
-def silver_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_refreshes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh runs with dataset and workspace names, whole-second duration and failure flag."""
-    return model(spark, tables_dir).silver_refreshes
+    m = model(spark, tables_dir)
+    return loads.add_refreshes(m.refresh_log, m.silver_items, _folder(spark, out_dir, "silver_refreshes"))
 
 
-def silver_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def silver_job_runs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Job runs with the current workspace name."""
-    return model(spark, tables_dir).silver_job_runs
+    m = model(spark, tables_dir)
+    return loads.add_job_runs(m.job_log, m.workspace_history, _folder(spark, out_dir, "silver_job_runs"))
 
 
-def item_usage_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_usage_deltas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Usage snapshots with the change in rolling CU against the item's previous snapshot."""
-    return model(spark, tables_dir).item_usage_deltas
+    m = model(spark, tables_dir)
+    return loads.add_usage_deltas(m.usage_log, m.silver_items, _folder(spark, out_dir, "item_usage_deltas"))
 
 
 def daily_capacity_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,14 +269,16 @@ def capacity_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model(spark, tables_dir).capacity_trend_fit
 
 
-def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capacity_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fitted history plus a 52-week projection per SKU with a 95% band and the weekly limit."""
-    return model(spark, tables_dir).capacity_forecast
+    rows = model(spark, tables_dir).capacity_forecast
+    return loads.replace_table(rows, f"{_folder(spark, out_dir, 'capacity_forecast')}/gold/capacity_forecast")
 
 
-def capacity_planning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capacity_planning_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per capacity: growth, headroom, projected saturation and confidence."""
-    return model(spark, tables_dir).capacity_planning_summary
+    rows = model(spark, tables_dir).capacity_planning_summary
+    return loads.replace_table(rows, f"{_folder(spark, out_dir, 'capacity_planning_summary')}/gold/capacity_planning_summary")
 
 
 def forecast_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
-"""Idempotent incremental loads: first sightings, new keys, pending batches and appends.
+"""What a load adds: first sightings, new keys and pending batches.
 
-Parquet has no MERGE, so a load computes exactly the rows the target lacks and appends
-them in one write. Re-running a load after a stop therefore appends nothing twice: the
-rows written by the finished run are already in the target and are filtered out.
+Parquet has no MERGE, so a load computes exactly the rows the target lacks; ``stored_log`` appends
+them.
 """
 
 from __future__ import annotations
@@ -12,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Below a table of batches; readers of the table pass over names that start with a line.
-BATCH_LOG = "_stored_batches"
 
 
 def first_sighting(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,41 +64,3 @@ def complete_parts(spark: SparkSession, path: str, key: str) -> list[str]:
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{key}=*/_SUCCESS")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
     return sorted(f.getPath().getParent().getName().partition("=")[2] for f in found or [])
-
-
-def read_target(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table, or a typed empty table on the first load."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def append_new_keys(spark: SparkSession, rows: DataFrame, target_path: str,
-                    keys: Sequence[str]) -> int:
-    """Append the rows whose key the target lacks; return how many were appended.
-
-    The first load writes a typed (possibly empty) table.
-    """
-    target = read_target(spark, target_path, rows.schema)
-    fresh = new_keys(rows, target, keys)
-    fresh.write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path).count() - target.count()
-
-
-def append_new_batches(spark: SparkSession, rows: DataFrame, target_path: str,
-                       batch_col: str) -> list:
-    """Append every batch whose batch value is not yet stored; a stored batch is skipped.
-
-    Each batch is a folder of its own, and counts as stored once it is listed in the target's
-    log, which is written last. What a stopped load left of a batch is replaced as a whole.
-    Returns the batch values appended.
-    """
-    log = f"{target_path}/{BATCH_LOG}"
-    stored = read_target(spark, log, rows.select(batch_col).schema)
-    fresh = pending_batches(rows, stored, batch_col)
-    batches = [r[0] for r in fresh.select(batch_col).distinct().orderBy(batch_col).collect()]
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(target_path))
-    if batches:
-        spark.createDataFrame([(b,) for b in batches], stored.schema).coalesce(1).write.mode("append").parquet(log)
-    return batches

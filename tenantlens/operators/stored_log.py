@@ -5,8 +5,8 @@ what a stopped load leaves behind is passed over. A load that brings new columns
 earlier rows read as NULL there, and nothing stored is rewritten. Loading the same rows again adds
 nothing, whether rows are told apart by key or by batch.
 
-Loads by key keep a Bloom filter of the keys of each load. A later load probes them first and reads
-only those earlier loads that may hold one of its keys.
+For loads by key, each stored load gets a Bloom filter of its keys. A later load probes them first
+and reads only those earlier loads that may hold one of its keys.
 """
 
 from __future__ import annotations
@@ -101,18 +101,17 @@ class StoredLog:
 
     def may_hold(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
         """The loads whose filter does not rule out every key of ``rows``."""
-        loads = self.loads()
-        filters = f"{self.path}/{FILTERS}"
-        filtered = {int(n) for n in complete_parts(self.spark, filters, "load")}
-        if not filtered:
-            return loads
+        loads, filters = self.loads(), f"{self.path}/{FILTERS}"
+        for number in sorted(set(loads) - {int(n) for n in complete_parts(self.spark, filters, "load")}):
+            # A load's filter is made when the next one asks for it, or anew if that was stopped.
+            own = self.read([number]).select(*_bits(keys)).groupBy("block").agg(*(F.bit_or(w).alias(w) for w in WORDS))
+            own.write.mode("overwrite").parquet(f"{filters}/load={number}")
         stored = self.spark.read.schema("block int, w0 long, w1 long, w2 long, w3 long, load int").parquet(filters)
         probes = rows.select(*_bits(keys)).select("block", *(F.col(w).alias(f"own_{w}") for w in WORDS))
         hit = F.lit(True)
         for w in WORDS:
             hit = hit & (F.col(w).bitwiseAND(F.col(f"own_{w}")) == F.col(f"own_{w}"))
-        hits = {r[0] for r in stored.join(probes, "block").where(hit).select("load").distinct().collect()}  # one row per load
-        return [n for n in loads if n in hits or n not in filtered]
+        return sorted(r[0] for r in stored.join(probes, "block").where(hit).select("load").distinct().collect())  # one row per load
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose key (compared NULL-safely) is not stored yet; return how many.
@@ -124,6 +123,4 @@ class StoredLog:
         if earlier:
             rows = new_keys(rows, self.read(earlier), keys)
         number = self._append(rows)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/load={number}")
-        written.select(*_bits(keys)).groupBy("block").agg(*(F.bit_or(w).alias(w) for w in WORDS)).write.parquet(f"{self.path}/{FILTERS}/load={number}")
-        return written.count()
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/load={number}").count()

@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.incremental import (append_new_batches, append_new_keys, complete_parts,
-                                              path_exists, read_target)
+from tenantlens.operators.incremental import path_exists
 from tenantlens.plans import (checks, diagnostics, forecast as fc, gold, histories, history_store,
-                              reports, silver)
+                              loads, reports, silver)
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.session import configure, fresh_state_path
 from tenantlens.sources.tables import read_raw
@@ -101,56 +100,26 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     configure(spark)
     out = (out_dir or fresh_state_path(spark, "tenant_daily_run")).rstrip("/")
     raw = GovernanceModel(spark, tables_dir, as_of)
-    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-    def path(layer: str, name: str) -> str:
-        return f"{out}/{layer}/{name}"
 
     def write(layer: str, name: str, df: DataFrame) -> DataFrame:
-        target = f"{path(layer, name)}/run={run}"
-        df.write.parquet(target)
-        return spark.read.parquet(target)
+        return loads.replace_table(df, f"{out}/{layer}/{name}")
 
     # Bronze: idempotent appends of the typed logs.
-    append_new_batches(spark, raw.activity_log, path("bronze", "activity"), "ingestion_date")
-    append_new_batches(spark, raw.usage_log, path("bronze", "item_usage"), "ingestion_date")
-    append_new_keys(spark, raw.refresh_log, path("bronze", "refreshes"), ["refresh_id"])
-    append_new_keys(spark, raw.job_log, path("bronze", "job_runs"), ["job_id"])
-    append_new_keys(spark, raw.buckets, path("bronze", "cu_buckets"),
-                    ["capacity_id", "window_start_time"])
+    act, usage, refreshes, jobs_log, buckets = (
+        loads.load_log(raw, out, name) for name in ("activity", "item_usage", "refreshes", "job_runs", "cu_buckets"))
     hist = {name: history_store.advance(spark, raw.raw(table), f"{out}/bronze", name)
             for name, (table, _) in history_store.SOURCES.items()}
     history_store.store_failed_lookups(spark, raw.raw("lookup_responses"), f"{out}/bronze")
-    act = read_target(spark, path("bronze", "activity"), raw.activity_log.schema)
-    usage = read_target(spark, path("bronze", "item_usage"), raw.usage_log.schema)
-    refreshes = spark.read.parquet(path("bronze", "refreshes"))
-    jobs_log = spark.read.parquet(path("bronze", "job_runs"))
-    buckets = spark.read.parquet(path("bronze", "cu_buckets"))
 
     # Silver.
     caps = write("silver", "capacities", silver.silver_capacities(hist["capacity_history"]))
     wss = write("silver", "workspaces", silver.silver_workspaces(hist["workspace_history"], caps))
     items = write("silver", "items", silver.silver_items(hist["item_history"], wss))
     gateways = write("silver", "gateways", hist["gateway_history"])
-    # Pending batches and new keys only. A batch whose events were all re-deliveries
-    # leaves no row behind, so it looks pending again on the next run; inserting only
-    # event ids the stored table lacks keeps one row per event however often that happens.
-    done_act = read_target(spark, path("silver", "activity"),
-                           silver.silver_activity(act, items).schema)
-    append_new_keys(spark, silver.silver_activity(act, items, done_act),
-                    path("silver", "activity"), ["event_id"])
-    done_ref = read_target(spark, path("silver", "refreshes"),
-                           silver.silver_refreshes(refreshes, items).schema)
-    append_new_keys(spark, silver.silver_refreshes(refreshes, items, done_ref),
-                    path("silver", "refreshes"), ["refresh_id"])
-    done_jobs = read_target(spark, path("silver", "job_runs"),
-                            silver.silver_job_runs(jobs_log, hist["workspace_history"]).schema)
-    append_new_keys(spark, silver.silver_job_runs(jobs_log, hist["workspace_history"], done_jobs),
-                    path("silver", "job_runs"), ["job_id"])
-    s_act = spark.read.parquet(path("silver", "activity"))
-    s_ref = spark.read.parquet(path("silver", "refreshes"))
-    s_jobs = spark.read.parquet(path("silver", "job_runs"))
-    deltas = write("silver", "item_usage_deltas", silver.item_usage_deltas(usage, items))
+    s_act = loads.add_activity(act, items, out)
+    s_ref = loads.add_refreshes(refreshes, items, out)
+    s_jobs = loads.add_job_runs(jobs_log, hist["workspace_history"], out)
+    deltas = loads.add_usage_deltas(usage, items, out)
     daily = write("silver", "daily_capacity_usage", silver.daily_capacity_usage(buckets))
     write("silver", "datasources", silver.silver_datasources(hist["datasource_history"], items))
     write("silver", "workspace_roles",
@@ -204,13 +173,9 @@ def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 def read_table(spark: SparkSession, out_dir: str, layer: str, name: str) -> DataFrame:
     """A table as the last daily run that finished writing it left it."""
-    path = f"{out_dir.rstrip('/')}/{layer}/{name}"
     if name in histories.SPECS:
         return history_store.read_history(spark, f"{out_dir.rstrip('/')}/{layer}", name)
-    if name == history_store.FAILED:
-        return read_target(spark, path, history_store.FAILED_COLUMNS)
-    runs = complete_parts(spark, path, "run")
-    return spark.read.parquet(f"{path}/run={runs[-1]}" if runs else path)
+    return loads.read_table(spark, f"{out_dir.rstrip('/')}/{layer}/{name}")
 
 
 def run_report(spark: SparkSession, out_dir: str) -> DataFrame:

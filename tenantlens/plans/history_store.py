@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.incremental import append_new_batches, complete_parts, read_target
+from tenantlens.operators.incremental import complete_parts
+from tenantlens.operators.stored_log import StoredLog
 from tenantlens.plans import histories
 from tenantlens.sources import lookups as lk
 
@@ -25,7 +26,6 @@ SOURCES = {"capacity_history": ("capacity_snapshots", "snapshot_date"),
            "workspace_role_history": ("lookup_responses", "fetched_date"),
            "item_share_history": ("lookup_responses", "fetched_date")}
 FAILED = "failed_lookups"
-FAILED_COLUMNS = "fetched_date date, endpoint string, parent_id string, parent_type string, status_code int, error_code string"
 
 
 def _schema(spec: histories.HistorySpec) -> str:
@@ -59,13 +59,15 @@ def _rows(raw: DataFrame, name: str) -> DataFrame:
     return raw if endpoint is None else raw.where(F.col("endpoint") == endpoint)
 
 
-def load_history(spark: SparkSession, raw: DataFrame, root: str, name: str) -> None:
-    """Store a history from all days of its raw table at once, unless it has been stored before."""
+def load_history(spark: SparkSession, raw: DataFrame, root: str, name: str) -> bool:
+    """Store a history from all days of its raw table at once, unless it has been stored before;
+    return whether it was loaded."""
     if _days(spark, root, name):
-        return
+        return False
     last = _rows(raw, name).agg(F.max(SOURCES[name][1])).first()[0]
     if last is not None:
         _store(getattr(histories, name)(raw), root, name, last)
+    return True
 
 
 def merge_day(spark: SparkSession, raw: DataFrame, root: str, name: str, day: dt.date) -> None:
@@ -85,10 +87,9 @@ def merge_day(spark: SparkSession, raw: DataFrame, root: str, name: str, day: dt
 
 def advance(spark: SparkSession, raw: DataFrame, root: str, name: str) -> DataFrame:
     """Bring a stored history up to date: all days at once the first time, then each new day."""
-    load_history(spark, raw, root, name)
     day = F.col(SOURCES[name][1])
-    merged = _days(spark, root, name)
-    if merged:
+    if not load_history(spark, raw, root, name):
+        merged = _days(spark, root, name)
         # one row per day that landed since
         for row in _rows(raw, name).where(day > F.lit(merged[-1])).select(day).distinct().orderBy(day).collect():
             merge_day(spark, raw, root, name, row[0])
@@ -98,7 +99,7 @@ def advance(spark: SparkSession, raw: DataFrame, root: str, name: str) -> DataFr
 def store_failed_lookups(spark: SparkSession, lookups: DataFrame, root: str) -> None:
     """Add the failed lookups of every day that is not stored yet."""
     failed = lk.failed_responses(lk.latest_responses(lookups)).select("fetched_date", "endpoint", "parent_id", "parent_type", "status_code", "error_code")
-    append_new_batches(spark, failed, f"{root}/{FAILED}", "fetched_date")
+    StoredLog(spark, f"{root}/{FAILED}").append_batches(failed, "fetched_date")
 
 
 def merge_report(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
@@ -112,7 +113,7 @@ def merge_report(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
             F.count_if("is_current").alias("current_versions"), F.count(F.lit(1)).alias("total_versions"))
         counts = counts.select(F.lit(name).alias("history"), F.lit(histories.ENDPOINTS.get(name)).cast("string").alias("endpoint"), "*")
         report = counts if report is None else report.unionByName(counts)
-    failed = (read_target(spark, f"{root}/{FAILED}", FAILED_COLUMNS).where(F.col("fetched_date") == on)
+    failed = (StoredLog(spark, f"{root}/{FAILED}").read().where(F.col("fetched_date") == on)
               .groupBy("endpoint").agg(F.count(F.lit(1)).alias("failed")))
     return report.join(failed, "endpoint", "left").select(
         "history", "versions_opened", "versions_closed", "current_versions", "total_versions",

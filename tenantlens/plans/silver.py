@@ -108,14 +108,29 @@ def silver_job_runs(job_log: DataFrame, workspace_history: DataFrame,
         "duration_seconds", "is_failure", "ingestion_date")
 
 
-def usage_with_delta(usage_log: DataFrame) -> DataFrame:
-    """Usage rows with ``delta_cu`` against the item's previous row (see below)."""
-    w = Window.partitionBy("item_id").orderBy("ingestion_date", "billing_type", "sum_cu",
-                                              "count_operations")
-    return usage_log.withColumn("delta_cu", F.col("sum_cu") - F.lag("sum_cu").over(w))
+# The order of an item's usage rows; a row's change is taken against the one before it.
+USAGE_ORDER = ("ingestion_date", "billing_type", "sum_cu", "count_operations")
 
 
-def item_usage_deltas(usage_log: DataFrame, items: DataFrame) -> DataFrame:
+def last_usage_rows(usage_log: DataFrame) -> DataFrame:
+    """The last usage row of every item, with what its next row is compared with."""
+    last = usage_log.groupBy("item_id").agg(F.max(F.struct(*USAGE_ORDER)).alias("_last"))
+    return last.select("item_id", "_last.*")
+
+
+def usage_with_delta(usage_log: DataFrame, last_rows: DataFrame | None = None) -> DataFrame:
+    """Usage rows with ``delta_cu`` against the item's previous row (see below). Where ``usage_log``
+    holds later days only, ``last_rows`` gives each item's row before them."""
+    w = Window.partitionBy("item_id").orderBy(*USAGE_ORDER)
+    delta = F.col("sum_cu") - F.lag("sum_cu").over(w)
+    if last_rows is None:
+        return usage_log.withColumn("delta_cu", delta)
+    both = usage_log.withColumn("_new", F.lit(True)).unionByName(last_rows, allowMissingColumns=True)
+    return both.withColumn("delta_cu", delta).where("_new").drop("_new")
+
+
+def item_usage_deltas(usage_log: DataFrame, items: DataFrame,
+                      last_rows: DataFrame | None = None) -> DataFrame:
     """Per usage snapshot row, the change in rolling CU against the item's previous row.
 
     Rows of an item are ordered by snapshot date, then billing type; the first row and
@@ -123,7 +138,7 @@ def item_usage_deltas(usage_log: DataFrame, items: DataFrame) -> DataFrame:
     taken over the item's whole series before any filtering to new dates. A per-item
     window is bounded by the number of snapshot days times billing types.
     """
-    enriched = lookup_current(usage_with_delta(usage_log), items, {"item_id": "item_id"},
+    enriched = lookup_current(usage_with_delta(usage_log, last_rows), items, {"item_id": "item_id"},
                               {"item_name": "item_name", "workspace_name": "workspace_name"})
     return enriched.select(
         "item_id", "workspace_id", "ingestion_date", "artifact_kind", "billing_type", "sum_cu",

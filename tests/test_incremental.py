@@ -1,32 +1,8 @@
-"""Idempotent appends: reruns add nothing twice, stored batches are skipped."""
+"""First sightings of repeated rows."""
 
 from __future__ import annotations
 
-import datetime as dt
-
-from tenantlens.operators.incremental import append_new_batches, append_new_keys, first_sighting
-
-
-def test_append_new_keys_is_idempotent(spark, scratch):
-    target = f"{scratch}/runs"
-    rows = spark.createDataFrame([("j1", 1), ("j2", 2), (None, 3)], "job_id string, v int")
-    assert append_new_keys(spark, rows, target, ["job_id"]) == 3
-    assert append_new_keys(spark, rows, target, ["job_id"]) == 0
-    more = spark.createDataFrame([("j2", 9), ("j3", 4)], "job_id string, v int")
-    assert append_new_keys(spark, more, target, ["job_id"]) == 1
-    stored = {tuple(r) for r in spark.read.parquet(target).collect()}
-    assert stored == {("j1", 1), ("j2", 2), (None, 3), ("j3", 4)}
-
-
-def test_append_new_batches_skips_stored_dates(spark, scratch):
-    target = f"{scratch}/log"
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    first = spark.createDataFrame([("e1", d1)], "event_id string, ingestion_date date")
-    assert append_new_batches(spark, first, target, "ingestion_date") == [d1]
-    both = spark.createDataFrame([("e1", d1), ("e9", d1), ("e2", d2)],
-                                 "event_id string, ingestion_date date")
-    assert append_new_batches(spark, both, target, "ingestion_date") == [d2]
-    assert spark.read.parquet(target).count() == 2
+from tenantlens.operators.incremental import first_sighting
 
 
 def test_first_sighting_picks_earliest_deterministically(spark):
@@ -34,14 +10,3 @@ def test_first_sighting_picks_earliest_deterministically(spark):
                                  "key string, seen int, v string")
     got = {r.key: (r.seen, r.v) for r in first_sighting(rows, ["key"], ["seen"]).collect()}
     assert got == {"k": (1, "a"), None: (5, "n")}
-
-
-def test_half_written_batch_is_replaced(spark, scratch):
-    target = f"{scratch}/stopped"
-    d1 = dt.date(2024, 1, 1)
-    rows = spark.createDataFrame([("e1", d1), ("e2", d1)], "event_id string, ingestion_date date")
-    # what a load that was stopped before its log entry leaves behind
-    rows.where("event_id = 'e1'").write.partitionBy("ingestion_date").parquet(target)
-    assert append_new_batches(spark, rows, target, "ingestion_date") == [d1]
-    assert append_new_batches(spark, rows, target, "ingestion_date") == []
-    assert sorted(r.event_id for r in spark.read.parquet(target).collect()) == ["e1", "e2"]
