@@ -113,14 +113,15 @@ class StoredLog:
             hit = hit & (F.col(w).bitwiseAND(F.col(f"own_{w}")) == F.col(f"own_{w}"))
         return sorted(r[0] for r in stored.join(probes, "block").where(hit).select("load").distinct().collect())  # one row per load
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
+    def append_new(self, rows: DataFrame, keys: Sequence[str], partition: str | None = None) -> int:
         """Append the rows whose key (compared NULL-safely) is not stored yet; return how many.
 
-        ``rows`` holds each key once.
+        ``rows`` holds each key once. A filter on the column ``partition`` later reads only what it
+        selects.
         """
         first = self.schema() is None
         earlier = [] if first else self.may_hold(rows, keys)
         if earlier:
             rows = new_keys(rows, self.read(earlier), keys)
-        number = self._append(rows)
+        number = self._append(rows, partition)
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/load={number}").count()

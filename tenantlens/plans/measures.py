@@ -153,22 +153,30 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
     ``tables`` maps model table names to DataFrames; ``by`` and ``filters`` name
     dimension attributes as ``"dim_table.column"``; ``use`` switches on inactive links
     by dimension name. The result has the grouping columns and one column named after
-    the measure.
+    the measure. A grouping that does not reach the measure's table does not split it: every
+    value of the attribute gets the same result.
     """
+    apart = [ref for ref in by if _path(MEASURES[measure].table, ref.split(".", 1)[0],
+                                        tuple(use) + IMPLIED_LINKS.get(measure, ())) is None]
+    if apart:
+        found = measure_slice(tables, measure, [ref for ref in by if ref not in apart], filters, use, as_of)
+        for ref in apart:  # distinct values of a report's grouping, beside one row per other group
+            dim, column = ref.split(".", 1)
+            values = tables[dim].where(F.col(column).isin(*(filters or {})[ref])) if ref in (filters or {}) else tables[dim]
+            found = values.select(column).distinct().crossJoin(found)
+        return found.select(*[ref.split(".", 1)[1] for ref in by], measure_column_name(measure))
     m = MEASURES[measure]
     filters = dict(filters or {})
     use = tuple(use) + IMPLIED_LINKS.get(measure, ())
     out_name = measure_column_name(measure)
 
-    def attach(df: DataFrame, needed: Sequence[str], optional: Sequence[str]) -> tuple[DataFrame, dict]:
+    def attach(df: DataFrame, attributes: Sequence[str]) -> tuple[DataFrame, dict]:
         """Join every dimension on the way to the attributes once, and name their columns."""
         names, joined = {}, set()
-        for ref in dict.fromkeys([*needed, *optional]):
+        for ref in dict.fromkeys(attributes):
             dim, col = ref.split(".", 1)
             path = _path(m.table, dim, use)
             if path is None:
-                if ref in needed:
-                    raise ValueError(f"{measure}: {dim} does not reach {m.table}")
                 continue
             for src, dst in path:
                 if dst in joined:
@@ -187,7 +195,7 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
         base = base.select(*base.columns, *[F.col(c).alias(f"{m.table}__{c}") for c in base.columns])
     if m.scope == "all":
         filters = {}
-    rows, attached = attach(base, list(by), list(filters))
+    rows, attached = attach(base, [*by, *filters])
     for ref, values in filters.items():
         if ref in attached:
             rows = rows.where(F.col(attached[ref]).isin(*values))
@@ -195,13 +203,17 @@ def measure_slice(tables: Mapping[str, DataFrame], measure: str, by: Sequence[st
     as_of_col = (lambda _: F.lit(as_of).cast("date"))
 
     if measure in ("Interactive %", "Background %"):
-        per_day = rows.groupBy(*keys, "date_id").agg(exact_sum("avg_interactive").alias("_i"),
-                                                       exact_sum("avg_background").alias("_b"))
-        names = [r.split(".", 1)[1] for r in by]
-        latest = per_day.groupBy(*names).agg(F.max_by(F.struct("_i", "_b"), "date_id").alias("_l"))
+        # The share on the latest day of each group. A grouping column may carry the name of the
+        # fact's own day, so both go by names of their own until the end.
+        groups = [F.col(attached[r]).alias(f"_group_{i}") for i, r in enumerate(by)]
+        per_day = rows.groupBy(*groups, F.col("date_id").alias("_day")).agg(
+            exact_sum("avg_interactive").alias("_i"), exact_sum("avg_background").alias("_b"))
+        own = [f"_group_{i}" for i in range(len(by))]
+        latest = per_day.groupBy(*own).agg(F.max_by(F.struct("_i", "_b"), "_day").alias("_l"))
         inter = (F.try_divide(F.col("_l._i"), F.col("_l._i") + F.col("_l._b")) * 100).cast("double")
         value = inter if measure == "Interactive %" else 100 - F.coalesce(inter, F.lit(0.0))
-        return latest.select(*names, value.alias(out_name))
+        named = [F.col(g).alias(r.split(".", 1)[1]) for g, r in zip(own, by)]
+        return latest.select(*named, value.alias(out_name))
     if m.scope in ("selection", "all") and by:
         overall = rows.agg(m.build(as_of_col).alias(out_name))
         groups = rows.select(*keys).distinct()

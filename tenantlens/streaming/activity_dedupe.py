@@ -2,7 +2,8 @@
 
 Rows arrive in ``ingested_at`` order. Within a micro-batch the earliest delivery of an
 event wins (then the earliest batch); an event already stored is dropped however late
-its copy arrives, because every stored id is remembered in the target table itself.
+its copy arrives. The target keeps a key filter for each micro-batch it stored, so a new one
+reads those filters and only the few stored batches that may hold one of its events.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantlens.operators.incremental import first_sighting
+from tenantlens.operators.stored_log import StoredLog
 from tenantlens.sources.ingest import ACTIVITY_COLUMNS, normalize_activity
 from tenantlens.sources.tables import ACTIVITY_EVENTS
-from tenantlens.streaming.common import file_stream, insert_new, run_until_caught_up
+from tenantlens.streaming.common import file_stream, run_until_caught_up
 
 
 def earliest_deliveries(batch: DataFrame) -> DataFrame:
@@ -26,8 +28,7 @@ def run_activity_dedupe(spark: SparkSession, source_path: str, target_path: str,
                         checkpoint_path: str, files_per_batch: int | None = None) -> None:
     """Consume the landed activity files into the deduplicated target table."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = insert_new(spark, earliest_deliveries(batch), target_path, ["event_id"])
-        fresh.unpersist()
+        StoredLog(spark, target_path).append_new(earliest_deliveries(batch), ["event_id"])
 
     run_until_caught_up(file_stream(spark, source_path, ACTIVITY_EVENTS, files_per_batch),
                         process, checkpoint_path, "activity_dedupe")

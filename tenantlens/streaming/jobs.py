@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantlens.operators.stored_log import StoredLog
 from tenantlens.session import fresh_state_path
 from tenantlens.sources.ingest import ACTIVITY_COLUMNS
 from tenantlens.sources.tables import table_path
 from tenantlens.streaming import cu_daily, failure_context
 from tenantlens.streaming.activity_dedupe import run_activity_dedupe
-from tenantlens.streaming.common import stored
-from tenantlens.sources.tables import ACTIVITY_EVENTS
-from tenantlens.sources.ingest import normalize_activity
 
 
 def activity_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,8 +22,7 @@ def activity_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{root}/events"
     run_activity_dedupe(spark, table_path(tables_dir, "activity_events"), target,
                         f"{root}/checkpoint")
-    schema = normalize_activity(spark.createDataFrame([], ACTIVITY_EVENTS)).schema
-    return stored(spark, target, schema).select(*ACTIVITY_COLUMNS)
+    return StoredLog(spark, target).read().select(*ACTIVITY_COLUMNS)
 
 
 def cu_bucket_stream_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,44 @@ def model(spark):
     return t
 
 
+D2 = dt.date(2024, 6, 2)
+# What each measure gives on the two days of the model below. Tables without a link to the
+# calendar give their total on both.
+BY_DAY = {
+    "Total Refreshes": (2, 1), "Failed Refreshes": (1, 0), "Success Rate %": (50.0, 100.0), "Avg Duration (s)": (15.0, 30.0),
+    "Days Since Refresh": (5, 5), "Failed Refreshes Color": ("#C76A5F", "#45B499"), "Refresh Success Rate Color": ("#C76A5F", "#45B499"),
+    "Distinct Publishers": (3, 3), "Total Items": (4, 4), "Compute": (1, 1), "Data": (1, 1), "Presentation": (2, 2),
+    "Total CU (Item Trend)": (12.0, 12.0), "Total CU": (100.0, 50.0), "Total CU (Item, by Date)": (5.0, 7.0), "Avg Daily CU": (100.0, 50.0),
+    "Interactive %": (75.0, 25.0), "Background %": (25.0, 75.0), "CU % of Base": (25.0, 50.0), "Monthly Cost (USD)": (7776.0, 7776.0),
+    "Idle Cost (USD)": (5832.0, 3888.0), "Tracked Items": (5, 5), "Active Items": (2, 2), "Inactive Items": (1, 1), "Cleanup Candidates": (1, 1),
+    "No Signal Items": (1, 1), "Projected Saturation Date": (D2, D2), "Weeks to Saturation": (8.0, 8.0), "Current Headroom %": (40.0, 40.0),
+    "Weekly CU Growth %": (2.5, 2.5), "Forecast Confidence": ("High — steady", "High — steady"), "Forecast Confidence Color": ("#45B499", "#45B499")}
+
+
+def test_every_measure_by_day(spark):
+    t = model(spark) | {
+        "dim_date": spark.createDataFrame([(D,), (D2,)], "date_id date"),
+        "dim_item": spark.createDataFrame([("a", "Notebook"), ("b", "Lakehouse"), ("c", "Report"), ("d", "App")], "item_id string, item_type string"),
+        "fact_refresh": spark.createDataFrame(
+            [("r1", D, True, 10, dt.datetime(2024, 6, 9)), ("r2", D, False, 20, dt.datetime(2024, 6, 1, 5)), ("r3", D2, None, 30, dt.datetime(2024, 6, 2, 5))],
+            "refresh_id string, date_id date, is_failure boolean, duration_seconds long, end_time timestamp"),
+        "fact_activity": spark.createDataFrame([("u1", D), (None, D), ("u1", D2), ("U1", D2)], "user_id string, date_id date"),
+        "fact_capacity_utilization": spark.createDataFrame([(D, 100.0, 2.0, 8, 30.0, 10.0), (D2, 50.0, 4.0, 8, 10.0, 30.0)],
+                                                           "date_id date, sum_cu double, avg_cu double, base_capacity_units long, avg_interactive double, avg_background double"),
+        "fact_item_lifecycle": spark.createDataFrame([(s,) for s in ("Active", "Active", "Inactive", "Cleanup Candidate", "No Activity Recorded")], "lifecycle_status string"),
+        "capacity_planning_summary": spark.createDataFrame(
+            [("c1", "High", "steady", 40.0, D2, 8.0, 2.5)],
+            "capacity_id string, forecast_confidence string, confidence_caveat string, current_headroom_pct double, projected_saturation_date date, "
+            "weeks_to_saturation double, growth_pct_per_week double")}
+    got = {}
+    for name in MEASURES:
+        use = ("dim_date",) if MEASURES[name].table == "fact_refresh" else ()
+        rows = {r[0]: r[1] for r in measure_slice(t, name, by=["dim_date.date_id"], use=use, as_of=dt.date(2024, 6, 7)).collect()}
+        got[name] = (rows.pop(D), rows.pop(D2))
+        assert not rows, name
+    assert got == BY_DAY
+
+
 def test_all_measures_are_defined():
     assert len(MEASURES) == 32
 

@@ -9,7 +9,6 @@ from tenantlens.sources import ingest
 from tenantlens.sources.tables import ACTIVITY_EVENTS, CU_BUCKETS
 from tenantlens.streaming import cu_daily
 from tenantlens.streaming.activity_dedupe import run_activity_dedupe
-from tenantlens.streaming.common import stored
 
 
 def land(df, folder, name):
@@ -63,7 +62,7 @@ def test_daily_usage_stream_counts_late_buckets_once(spark, scratch):
         spark.createDataFrame(first + later, CU_BUCKETS)))
     assert {tuple(r) for r in batch.collect()} == {
         tuple(r) for r in cu_daily.read_daily(spark, daily).collect()}
-    assert stored(spark, store, batch.schema).count() == 4
+    assert spark.read.parquet(store).count() == 4
 
 
 def refresh(ds, fetched_at, req, status, start):
