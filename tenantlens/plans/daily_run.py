@@ -12,75 +12,38 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.operators.incremental import path_exists
 from tenantlens.plans import (checks, diagnostics, forecast as fc, gold, histories, history_store,
                               loads, reports, silver)
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.session import configure, fresh_state_path
 from tenantlens.sources.tables import read_raw
 
-DONE_MARKER = "_SUCCESS"
-
-
-def _day_dir(root: str, day: dt.date) -> str:
-    return f"{root}/history/day={day.isoformat()}"
-
-
-def _empty_history(spark: SparkSession, listing: DataFrame, spec) -> DataFrame:
-    template = histories.history_from_listing(spec, listing.limit(0),
-                                              listing.select("day").limit(0))
-    return spark.createDataFrame([], template.schema)
-
 
 def replay_item_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> str:
     """Apply the item listings one day at a time onto the stored history.
 
-    After each day the history is written to ``history/day=<day>``; a day already stored
-    is skipped, so a stopped replay resumes from the last stored day. Returns the state
-    folder.
+    Each day adds the versions that it opened and closed. A day already stored is skipped, so a
+    stopped replay resumes after the last stored day. Returns the state folder.
     """
     configure(spark)
-    root = state_dir or fresh_state_path(spark, "history_backfill_replay")
+    root = (state_dir or fresh_state_path(spark, "history_backfill_replay")).rstrip("/")
     snapshots = read_raw(spark, tables_dir, "item_snapshots")
-    listing = histories.daily_listing(histories.ITEM, snapshots)
     # One row per listing day: the replay's schedule, bounded by the calendar.
-    days = [r[0] for r in snapshots.select("snapshot_date").distinct()
-            .orderBy("snapshot_date").collect()]
-    spec = histories.ITEM
-    previous = None
-    for day in days:
-        target = _day_dir(root, day)
-        if path_exists(spark, f"{target}/{DONE_MARKER}"):
-            previous = day
-            continue
-        history = (spark.read.parquet(_day_dir(root, previous)) if previous
-                   else _empty_history(spark, listing, spec))
-        day_rows = listing.where(F.col("day") == F.lit(day))
-        merged = histories.merge_day(spec, history, day_rows, day, through=previous)
-        merged.write.mode("overwrite").parquet(target)
-        previous = day
+    for row in snapshots.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        history_store.merge_day(spark, snapshots, root, "item_history", row[0])
     return root
 
 
-def replay_report(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per replayed day: versions opened and closed that day, current and total after it."""
-    stored = spark.read.parquet(f"{state_dir}/history")
-    day = F.col("day")
-    return stored.groupBy(day.alias("snapshot_date")).agg(
-        F.count_if(F.col("valid_from") == day).alias("versions_opened"),
-        F.count_if(F.col("valid_to") == day).alias("versions_closed"),
-        F.count_if(F.col("is_current")).alias("current_versions"),
-        F.count(F.lit(1)).alias("total_versions")).orderBy("snapshot_date")
-
-
 def stored_history(spark: SparkSession, state_dir: str, day: dt.date) -> DataFrame:
     """The history as stored after a replayed day."""
-    return spark.read.parquet(_day_dir(state_dir, day))
+    return history_store.read_history(spark, state_dir, "item_history", until=day)
 
 
 def history_backfill_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the item listings day by day and report each day's version changes."""
-    return replay_report(spark, replay_item_history(spark, tables_dir))
+    root = replay_item_history(spark, tables_dir)
+    days = read_raw(spark, tables_dir, "item_snapshots").select("snapshot_date").distinct()
+    return history_store.version_changes_by_day(history_store.read_history(spark, root, "item_history"), days).orderBy("snapshot_date")
 
 
 def run_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

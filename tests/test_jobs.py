@@ -34,7 +34,7 @@ def test_job_runs_on_odd_tables(spark, odd, name):
 
 def test_replay_ends_at_the_full_history(spark, sf001):
     state = daily_run.replay_item_history(spark, sf001)
-    last = daily_run.replay_report(spark, state).orderBy("snapshot_date").collect()[-1]
+    last = daily_run.history_backfill_replay(spark, sf001).collect()[-1]
     full = jobs.item_history(spark, sf001)
     replayed = daily_run.stored_history(spark, state, last.snapshot_date)
     assert sorted(map(tuple, replayed.collect())) == sorted(map(tuple, full.collect()))
