@@ -8,6 +8,7 @@ cross-entropy per character; what is worse than nearly all labelled texts is mar
 
 from __future__ import annotations
 
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,12 +28,16 @@ SHARPNESS = (1, 2, 5, 10, 20, 50, 100)
 def _fold_table() -> np.ndarray:
     """Code point -> its lower-case letter; a space for everything but letters and marks."""
     table = np.full(0x110000, ord(" "), np.uint32)
-    for code in range(0x30000):
+    for code in range(len(table)):
         if (char := chr(code)).isalpha():
             table[code] = ord(char.lower()[0])
+        elif unicodedata.category(char)[0] == "M":  # vowel signs and accents belong to their letter
+            table[code] = code | MARK
     return table
 
 
+# Set in the code of a mark, which counts as text but not as a letter.
+MARK = 1 << 24
 _FOLD: list[np.ndarray] = []
 
 
@@ -82,7 +87,7 @@ class CharModels:
         codes, owner = letters(texts)
         shape = (len(texts), len(self.languages))
         total, size = np.zeros(shape), np.zeros(len(texts))
-        count = np.bincount(owner[codes != 32], minlength=len(texts)) if len(codes) else np.zeros(len(texts), int)
+        count = np.bincount(owner[(codes != 32) & (codes < MARK)], minlength=len(texts)) if len(codes) else np.zeros(len(texts), int)
         step = 1 << 19
         for start in range(ORDER - 1, len(codes), step):
             part = codes[start - ORDER + 1:start + step]

@@ -14,10 +14,13 @@ WINDOW = 5
 SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 # In bit order; a rule keeps its bit for good, new rules go to the end.
-RULES = ("few_words", "repeated_words", "symbols", "repeated_lines", "exclamations", "word_length", "spaced_word_length")
+RULES = ("few_words", "repeated_words", "symbols", "repeated_lines", "exclamations", "word_length", "spaced_word_length",
+         "little_text", "dense_symbols", "dense_exclamations")
 BASE = ("few_words", "repeated_words")
 # v2 has no upper bound on the length of words in scripts that put no spaces between them.
-POLICIES = {"base": BASE, "v1": RULES[:6], "v2": (*RULES[:5], "spaced_word_length")}
+# v3 also counts such text by its characters, two to a word; all else it judges as v2 does.
+POLICIES = {"base": BASE, "v1": RULES[:6], "v2": (*RULES[:5], "spaced_word_length"),
+            "v3": ("repeated_words", "repeated_lines", *RULES[6:])}
 UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")) + "]"
 
 
@@ -64,6 +67,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     measured = hashed.select("row", F.explode(F.array(F.struct(
         *(F.col(c).cast("long").alias(c) for c in names), repeated.cast("long").alias("n_repeat_words")))).alias("measured"))
     m = F.col("measured")
+    half_words = 2 * m["n_words"] + m["n_unspaced"]
     failed = {
         "few_words": m["n_words"] < 10,
         "repeated_words": 100 * m["n_repeat_words"] > 20 * m["n_words"],
@@ -72,6 +76,9 @@ def ledger(docs: DataFrame) -> DataFrame:
         "exclamations": 5 * m["n_exclamations"] > m["n_words"],
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]),
         "spaced_word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 20 * m["n_words"]) & (2 * m["n_unspaced"] <= m["word_chars"]),
+        "little_text": half_words < 20,
+        "dense_symbols": 20 * m["n_symbols"] > half_words,
+        "dense_exclamations": 10 * m["n_exclamations"] > half_words,
     }
     bits = sum((F.when(failed[rule], 1 << k).otherwise(0) for k, rule in enumerate(RULES)), F.lit(0))
     return measured.withColumn("failed", bits)
@@ -102,6 +109,6 @@ def judge(docs: DataFrame, policy: str = "v2") -> DataFrame:
         (~fails("base") & ~fails(policy)).alias("kept"), "failed")
 
 
-def keep_good(docs: DataFrame, policy: str = "v2") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "v3") -> DataFrame:
     """The rows of ``docs`` that pass the policy, unchanged."""
     return ledger(docs).where(~fails(policy)).select("row.*")
