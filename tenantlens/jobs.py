@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlens.plans import (checks, diagnostics, forecast, histories, history_store, loads, reports,
-                              reviews)
+from tenantlens.plans import (capacity_use, checks, diagnostics, forecast, histories, history_store, loads, reports,
+                              reviews, run_outcomes)
 from tenantlens.plans.model import DEFAULT_AS_OF, GovernanceModel
 from tenantlens.session import fresh_state_path
 from tenantlens.sources import ingest
@@ -115,6 +115,12 @@ def cu_bucket_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return loads.load_log(model(spark, tables_dir), _folder(spark, out_dir, "cu_bucket_ingest"), "cu_buckets")
 
 
+def run_outcome_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every refresh and job run with its outcome, kept up to date by each later fetch."""
+    m = model(spark, tables_dir)
+    return run_outcomes.update_runs(m.raw("refresh_records"), m.raw("job_runs"), _folder(spark, out_dir, "run_outcome_update"))
+
+
 def failed_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-parent lookups that failed each day (their grants must not read as revoked)."""
     return diagnostics.failed_lookups(model(spark, tables_dir).latest_lookups)
@@ -585,3 +591,27 @@ def capacity_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFram
     own, fleet = (forecast.weekly_capacity_usage(m.daily_usage(feed)).withColumn("feed", F.lit(feed))
                   for feed in ("cu_buckets", "fleet_cu_buckets"))
     return forecast.forecast_backtest(own.unionByName(fleet))
+
+
+def item_change_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who edited each item that was added, changed or removed between two listings."""
+    m = model(spark, tables_dir)
+    return reviews.item_change_authors(m.item_history, m.raw("item_snapshots").select("snapshot_date"), m.fact_activity)
+
+
+def stalled_refreshes(spark: SparkSession, tables_dir: str, as_of: dt.date | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Time since each semantic model's last run against its usual interval, to find those that silently stopped."""
+    m = model(spark, tables_dir)
+    return reviews.stalled_refreshes(m.fact_refresh, m.dim_item, as_of)
+
+
+def capacity_size_simulation(spark: SparkSession, tables_dir: str, sizes: Sequence[int] = capacity_use.SIZES,
+                             delay_after: float = capacity_use.DELAY_AFTER) -> DataFrame:
+    """Each capacity's recorded use replayed against other sizes, to see if it can shrink or must grow."""
+    m = model(spark, tables_dir)
+    return capacity_use.size_simulation(m.raw("cu_buckets"), m.raw("fleet_cu_buckets"), sizes, delay_after)
+
+
+def item_cost_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each item used in consecutive 14-day periods, which add up over months."""
+    return capacity_use.item_cost_periods(model(spark, tables_dir).raw("item_usage"))

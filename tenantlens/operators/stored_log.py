@@ -70,7 +70,7 @@ class StoredLog:
         stored = self.spark.read.schema(T.StructType([*schema, T.StructField("load", T.IntegerType())])).parquet(self.path)
         return stored.where(F.col("load").isin(list(chosen))).select(*schema.names)
 
-    def _append(self, rows: DataFrame, partition: str | None = None) -> int:
+    def append(self, rows: DataFrame, partition: str | None = None) -> int:
         """Write ``rows`` as the next load and return its number."""
         before = self.schema()
         schema = widened(before or T.StructType([]), rows.schema)
@@ -96,7 +96,7 @@ class StoredLog:
             rows = rows.join(stored, rows[batch].eqNullSafe(stored[batch]), "left_anti")
         arriving = [r[0] for r in rows.select(batch).distinct().orderBy(batch).collect()]  # one row per batch
         if arriving or first:
-            self._append(rows, batch)
+            self.append(rows, batch)
         return arriving
 
     def may_hold(self, rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -123,5 +123,5 @@ class StoredLog:
         earlier = [] if first else self.may_hold(rows, keys)
         if earlier:
             rows = new_keys(rows, self.read(earlier), keys)
-        number = self._append(rows, partition)
+        number = self.append(rows, partition)
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/load={number}").count()

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantlens.operators.history import current_versions
-from tenantlens.operators.incremental import first_sighting
 from tenantlens.plans.gold import DEFAULT_AS_OF
+from tenantlens.sources.ingest import first_sighted_feeds
+
+# Activities that edit an item begin with one of these words, in any case.
+EDITS = ("Create", "Publish", "Edit", "Update", "Rename", "Move", "Delete")
 
 # The report model's links: column of the table that holds many rows -> dimension and its key.
 RELATIONSHIPS = {
@@ -35,10 +38,7 @@ def throttled_days(buckets: DataFrame, fleet_buckets: DataFrame) -> DataFrame:
     found in both inputs is taken from ``buckets``. NULL and NaN percentages are not throttling.
     """
     delay, reject = "interactive_delay_pct", "interactive_rejection_pct"
-    columns = ["capacity_id", "window_start_time", "fetched_date", delay, reject]
-    rows = buckets.select(*columns, F.lit(0).alias("source")).unionByName(
-        fleet_buckets.select(*columns, F.lit(1).alias("source")))
-    once = first_sighting(rows, ["capacity_id", "window_start_time"], ["source", "fetched_date"])
+    once = first_sighted_feeds(buckets, fleet_buckets, [delay, reject])
 
     def real(name: str) -> Column:
         return F.when(~F.isnan(name), F.col(name))
@@ -175,3 +175,51 @@ def source_outage_reach(links: DataFrame, items: DataFrame, refreshes: DataFrame
         F.count_distinct("workspace_id").alias("workspace_count"),
         F.count_distinct(F.when(F.col("failing"), F.col("item_id"))).alias("failing_datasets"),
     ).select("source_id", "datasource_type", "dataset_count", "workspace_count", "failing_datasets")
+
+
+def item_change_authors(versions: DataFrame, listing_days: DataFrame, activity: DataFrame) -> DataFrame:
+    """Who edited each item that was added, changed or removed between two inventory listings.
+
+    ``listing_days`` holds the days of the listings in its only column. A change found on one
+    lies between it and the listing before, both days included, so edits of a listing day count
+    for the change found that day and for the next. Edits are reduced to one row per item and
+    listing before they meet the changes.
+    """
+    day = F.col(listing_days.columns[0])
+    # One row per listing day: a window over all of them stays within the calendar.
+    days = listing_days.select(day.alias("changed_on")).distinct().select(
+        "changed_on", F.lag("changed_on").over(Window.orderBy("changed_on")).alias("before")).where("before is not null")
+    ends = F.explode(F.array(F.struct(F.col("valid_from").alias("changed_on"), F.lit(True).alias("opens")),
+                             F.struct(F.col("valid_to").alias("changed_on"), F.lit(False).alias("opens"))))
+    changes = (versions.select("item_id", ends.alias("end")).groupBy("item_id", "end.changed_on")
+               .agg(F.bool_or("end.opens").alias("opens"), F.bool_and("end.opens").alias("only_opens"))
+               .join(F.broadcast(days.select("changed_on")), "changed_on"))
+    covered = days.select("changed_on", F.explode(F.sequence("before", "changed_on")).alias("date_id"))
+    who = F.nullif(F.lower(F.trim("user_id")), F.lit(""))
+    edits = (activity.where(F.col("activity").rlike(f"(?i)^({'|'.join(EDITS)})") & ~F.coalesce("is_failure", F.lit(False)))
+             .join(F.broadcast(covered), "date_id").groupBy("item_id", "changed_on")
+             .agg(F.count(F.lit(1)).alias("edits"), F.count_distinct(who).alias("editors"),
+                  F.max(F.struct("creation_time", "event_id", "activity", "user_id")).alias("last")))
+    return changes.join(edits, ["item_id", "changed_on"], "left").select(
+        "item_id", "changed_on",
+        F.when(F.col("only_opens"), "added").when(F.col("opens"), "changed").otherwise("removed").alias("change"),
+        F.coalesce("edits", F.lit(0)).cast("long").alias("edit_count"), F.coalesce("editors", F.lit(0)).cast("long").alias("editor_count"),
+        F.col("last.creation_time").alias("last_edited_at"), F.col("last.activity").alias("last_edit"), F.col("last.user_id").alias("last_editor"))
+
+
+def stalled_refreshes(refreshes: DataFrame, items: DataFrame, as_of: dt.date | dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How long each listed model has been idle before ``as_of`` (UTC), against its usual interval.
+
+    A model can stop refreshing without any failed run; ``gaps_idle`` well above 1 shows it. Runs
+    that start within the same second count once. A model with one run has no usual interval.
+    """
+    now = F.lit(str(as_of)).cast("timestamp")
+    runs = (refreshes.where(F.col("start_time") < now).join(items.select("item_id").distinct(), "item_id", "left_semi")
+            .groupBy("item_id", F.unix_seconds("start_time").alias("second"))
+            .agg(F.max(F.struct("start_time", "refresh_id", "status")).alias("run")))
+    gap = F.col("second") - F.lag("second").over(Window.partitionBy("item_id").orderBy("second"))
+    idle = F.unix_seconds(now) - F.col("second")
+    return (runs.select("item_id", "run", "second", gap.alias("gap")).groupBy("item_id")
+            .agg(F.max("run").alias("last"), F.median("gap").alias("usual_gap_seconds"), F.max("second").alias("second"))
+            .select("item_id", F.col("last.start_time").alias("last_run_at"), F.col("last.status").alias("last_status"), "usual_gap_seconds",
+                    idle.alias("idle_seconds"), (idle / F.col("usual_gap_seconds")).alias("gaps_idle")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,3 +117,14 @@ def first_sighted_buckets(raw: DataFrame) -> DataFrame:
     rows = raw.withColumnRenamed("fetched_date", "ingestion_date")
     first = first_sighting(rows, ["capacity_id", "window_start_time"], ["ingestion_date"])
     return first.select(*(c for c in BUCKET_COLUMNS if c in first.columns))
+
+
+def first_sighted_feeds(buckets: DataFrame, fleet_buckets: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per capacity and bucket start over two tables of raw deliveries, with ``values``.
+
+    The earliest delivery wins, and a bucket found in both tables is taken from ``buckets``.
+    """
+    columns = ["capacity_id", "window_start_time", "fetched_date", *values]
+    rows = buckets.select(*columns, F.lit(0).alias("source")).unionByName(
+        fleet_buckets.select(*columns, F.lit(1).alias("source")))
+    return first_sighting(rows, ["capacity_id", "window_start_time"], ["source", "fetched_date"])

@@ -86,3 +86,28 @@ def test_source_reach_counts_models_once_and_takes_their_latest_run(spark):
                                  "item_id string, refresh_id string, start_time timestamp, is_failure boolean")
     got = {tuple(r) for r in reviews.source_outage_reach(links, items, runs).collect()}
     assert got == {("s1", "Sql", 2, 1, 1), ("s4", "Sql", 1, 0, 0), ("s5", "Sql", 1, 0, 0)}
+
+
+def test_changes_find_the_edits_between_two_listings(spark):
+    day = lambda n: D + dt.timedelta(days=n)
+    at = lambda n: T + dt.timedelta(days=n)
+    versions = spark.createDataFrame([("a", day(0), day(7)), ("a", day(7), day(14)), ("b", day(7), None), ("c", day(0), None)],
+                                     "item_id string, valid_from date, valid_to date")
+    days = spark.createDataFrame([(day(n),) for n in (0, 7, 7, 14)], "snapshot_date date")
+    events = spark.createDataFrame(
+        [("e1", "a", at(0), "EditReport", "Ann@x.example", None), ("e2", "a", at(7), "updateReport", " ann@x.example", False), ("e3", "a", at(7), "DeleteReport", " ", False),
+         ("e4", "a", at(3), "ViewReport", "bob", False), ("e5", "a", at(3), "EditReport", "bob", True), ("e6", "b", at(8), "CreateReport", "bob", False)],
+        "event_id string, item_id string, creation_time timestamp, activity string, user_id string, is_failure boolean")
+    got = {tuple(r) for r in reviews.item_change_authors(versions, days, events.withColumn("date_id", events.creation_time.cast("date"))).collect()}
+    assert got == {("a", day(7), "changed", 3, 1, at(7), "DeleteReport", " "), ("a", day(14), "removed", 2, 1, at(7), "DeleteReport", " "),
+                   ("b", day(7), "added", 0, 0, None, None, None)}
+
+
+def test_idle_models_are_measured_by_their_usual_interval(spark):
+    runs = spark.createDataFrame(
+        [("m", "r1", T, "Completed"), ("m", "r2", T + dt.timedelta(milliseconds=400), "Completed"), ("m", "r3", minutes(10), "Completed"), ("m", "r4", minutes(30), "Failed"),
+         ("m", "r5", minutes(30), None), ("m", "r6", minutes(90), "Completed"), ("n", "r7", minutes(20), "Completed"), ("n", "r8", None, "Completed"), ("gone", "r9", T, "Completed")],
+        "item_id string, refresh_id string, start_time timestamp, status string")
+    items = spark.createDataFrame([("m",), ("n",), ("o",)], "item_id string")
+    got = {tuple(r) for r in reviews.stalled_refreshes(runs, items, minutes(75)).collect()}
+    assert got == {("m", minutes(30), None, 900.0, 2700, 3.0), ("n", minutes(20), "Completed", None, 3300, None)}
