@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -83,20 +84,26 @@ class Notices:
 
 def scan(text: str | None, notices: Notices) -> tuple:
     """n_words, places of exact phrases, first and last of them, their labels, all labels, the
-    best similarity, and the notices' spans in words."""
+    best similarity, and the first and last word of each notice."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
     joined = b" %b " % b" ".join(words)
-    places, base = [], set()
+    starts, base = [], set()
     for phrase, label in PHRASES.items():
         wanted, at = b" %b " % phrase.encode(), -1
         while (at := joined.find(wanted, at + 1)) >= 0:
-            places.append(joined.count(b" ", 0, at))
+            starts.append(at)
             base.add(label)
+    first, last = ((joined.count(b" ", 0, at) for at in (min(starts), max(starts))) if starts else (None, None))
     plain = joined.decode("utf-8", "replace")
     found = notices.find(plain)
-    spans = [{"label": label, "first": plain.count(" ", 0, a), "last": plain.count(" ", 0, b), "similarity": s} for label, a, b, s in found]
+    spans = []
+    if found:
+        # every word has one space before it, so the spaces up to a letter number its word
+        spaces = np.flatnonzero(np.frombuffer(plain.encode("utf-32-le"), "<u4") == ord(" "))
+        ends = np.array([(a + 1, b - 1) for _, a, b, _ in found])
+        spans = [{"label": label, "first": a, "last": b, "similarity": s} for (label, *_, s), (a, b) in zip(found, (np.searchsorted(spaces, ends) - 1).tolist())]
     best = 1.0 if base else max((s for *_, s in found), default=0.0)
-    return (len(words), len(places), min(places, default=None), max(places, default=None),
+    return (len(words), len(starts), first, last,
             ",".join(sorted(base)), ",".join(sorted(base | {label for label, *_ in found})), best, spans)
 
 

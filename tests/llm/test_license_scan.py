@@ -22,3 +22,8 @@ def test_only_the_common_wording_may_have_errors(text, labels):
 def test_copies_side_by_side_are_all_found(copies):
     for text, exact in ((" ".join(copies), [False, True]), (" ".join(reversed(copies)), [True, False])):
         assert [span["similarity"] == 1 for span in license_scan.scan(text, NOTICES)[7]] == exact
+
+
+@pytest.mark.parametrize(("text", "place"), [("Ünder 合同: licensed under CC BY-NC, ok", (2, 6)), ("mozilla publc license", (0, 2)), ("the mozilla public license", (1, 3))])
+def test_spans_number_words_from_zero(text, place):
+    assert [(span["first"], span["last"]) for span in license_scan.scan(text, NOTICES)[7]][-1] == place
