@@ -124,10 +124,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, length
 
     Every id of every document, with ``end_id`` behind each, lies in exactly one piece. A null
     text counts as empty and still has its end id. Repeated rows are packed as often as they come.
+    The result is a written table, as ranges of the curve are drawn anew each time they are computed.
     """
     spark = docs.sparkSession
     small_batches(spark)
-    placed = Scratch(spark, "packing").store(_points(docs, tokenizer_json, end_id, seed), "points")
+    scratch = Scratch(spark, "packing")
+    placed = scratch.store(_points(docs, tokenizer_json, end_id, seed), "points")
     axes = [f"x{k}" for k in range(DIMENSIONS)]
     stats = placed.agg(*(f(a) for a in axes for f in (F.avg, F.stddev))).first()
     centre = np.array([v or 0.0 for v in stats[::2]])
@@ -156,5 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, length
     kind = docs.schema["doc_id"].dataType.simpleString()
     # copies share a place on the curve; their ids keep them from meeting in one range
     order = ["place", "doc_id", "n"]
-    return (placed.select("doc_id", "n", "ids", curve(*axes).alias("place")).repartitionByRange(*order)
-            .sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(cut, PIECES.format(kind=kind)))
+    packed = scratch.store(placed.select("doc_id", "n", "ids", curve(*axes).alias("place")).repartitionByRange(*order)
+                           .sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(cut, PIECES.format(kind=kind)), "pieces")
+    scratch.drop("points")
+    return packed
