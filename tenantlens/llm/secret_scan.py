@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that takes out false positives.
 
-Long runs of key-like characters are candidates, and so is whatever is assigned to a credential name. The forest judges each by its length, its changes
+Long runs of key-like characters are candidates, and so is whatever is assigned to a credential name
+or stands as the password of an address. The forest judges each by its length, its changes
 between kinds of characters, the share of it that known words cover, the path it comes from and
 the words beside it. Spark's own functions and its machine-learning library do all the work.
 """
@@ -23,12 +24,15 @@ ASSIGNING = NAME + r"""[\\"'`\])]{0,2}[ \t]{0,3}[=:]{1,3}>?\s{0,3}"""
 # What stands for a value that is elsewhere, or for none: variables, templates, masks, types and empty values.
 REFERENCE = r"""(?:\$[{(]|\$[A-Z_]+\b|\{\{|<[^<>\r\n]*>|%[sd]\b|\*+(?![^\s"'`])|(?i:none|null|nil|true|false|undefined|str|string|bytes)(?![^\s"'`,;)\]}]))"""
 CODE = r"(?:[A-Za-z_][\w.]*[(\[]|(?:self|this|os|process|config|settings|args|options|request|env)\.[A-Za-z_])"
+# Before the password of an address such as scheme://user:password@host.
+LOGIN = r"://[^\s/:@]{0,64}:"
 # Any value assigned to a credential name: up to the closing quote, or else up to a space or quote. The first test is quick and rules out most places.
 ASSIGNED_VALUE = r"""(?<=[=:>\s"'`])(?<=[=:]>?\s{0,3}\\?["'`]?)(?:""" + "|".join(
     [rf"(?<={ASSIGNING}\\?{quote})(?!{REFERENCE})[^{quote}\r\n]+?(?=\\?{quote})" for quote in "\"'`"]
-    + [rf"""(?<={ASSIGNING})(?![=:>]+(?:[\s"'`]|$)|{REFERENCE}|{CODE})[^\s"'`\\][^\s"'`]*(?<![.,;)\]}}\\])"""]) + ")"
+    + [rf"""(?<={ASSIGNING})(?![=:>]+(?:[\s"'`]|$)|{REFERENCE}|{CODE})[^\s"'`\\][^\s"'`]*(?<![.,;)\]}}\\])""",
+       rf"""(?<=:)(?<={LOGIN})(?!{REFERENCE})[^\s/@"'`]+(?=@[A-Za-z0-9\[])"""]) + ")"
 CANDIDATE = f"{ASSIGNED_VALUE}|{KEY_LIKE}"
-CREDENTIAL = NAME + r"\W{0,13}$"
+CREDENTIAL = rf"(?:{NAME}\W{{0,13}}|{LOGIN})$"
 ASSIGNED = r"""[=:]>?\s*\\?["'`]?$"""
 PLACEHOLDER = r"(?i)(example|sample|dummy|changeme|placeholder|xxxx|1234567|your[ _-]|\*{3})"
 TEST_PATH = r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|docs?)([/_.-]|$)"
@@ -128,7 +132,7 @@ def _judged(docs: DataFrame, path: str, scratch: Scratch, labelled: DataFrame |
     """The texts that hold candidates, cut up and numbered, and every candidate with its score."""
     values, between = _parts(F.col("text"))
     some = docs.where(F.col("text").rlike(CANDIDATE))
-    cut = scratch.store(some.select(F.struct(*docs.columns).alias("row"), values.alias("values"), between.alias("between"),
+    cut = scratch.store(some.select(F.struct("*").alias("row"), values.alias("values"), between.alias("between"),
                                     F.monotonically_increasing_id().alias("number")), "texts")
     found = candidates(cut, path)
     found = scratch.store(features(found, known_words(found)).drop("row"), "candidates")
@@ -154,6 +158,5 @@ def remove_secrets(docs: DataFrame, path: str = "source", threshold: float = 0.5
     secret = found.where(F.col("score") >= threshold).groupBy("number").agg(F.collect_set("position").alias("secrets"))
     kept = lambda k: F.when(F.array_contains(F.coalesce("secrets", F.array().cast("array<int>")), k), F.lit(MARK)).otherwise(F.coalesce(F.get("values", k), F.lit("")))
     text = F.array_join(F.transform("between", lambda part, k: F.concat(part, kept(k))), "")
-    mended = cut.join(secret, "number", "left").select("row.*", text.alias("__mended"))
-    mended = mended.select(*(F.col("__mended").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))
+    mended = cut.join(secret, "number", "left").select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns))
     return docs.where(~F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))).unionByName(mended)

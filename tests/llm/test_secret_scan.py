@@ -9,9 +9,11 @@ from tenantlens.llm import secret_scan
 SECRETS = {
     'password = "hunter2!"': "hunter2!", "DB_PASSWORD=p@ss.w0rd!x": "p@ss.w0rd!x", "api_key: 'QwErTyUiOpAsDf'": "QwErTyUiOpAsDf",
     'passphrase = "correct horse battery"': "correct horse battery", '{"secret":"ab#9.Zq","n":1}': "ab#9.Zq", "pwd => `s3same`": "s3same",
-    "my1_long_service_password = Tr0ub4dor&3,": "Tr0ub4dor&3", "password: sunshine\nnext": "sunshine"}
+    "my1_long_service_password = Tr0ub4dor&3,": "Tr0ub4dor&3", "password: sunshine\nnext": "sunshine",
+    "clone https://ann:s3cr-Tw0rd@git.example/x.git": "s3cr-Tw0rd"}
 PLAIN = ["password = None", "token = get_token(name)", "password: ${DB_PASSWORD}", "secret = os.environ['KEY']", 'password = "<your password>"',
-         "the secret: she never left the house", 'password = "changeme"', "a word = other", "tokenizer = fast", "if password == '': pass"]
+         "the secret: she never left the house", 'password = "changeme"', "a word = other", "tokenizer = fast", "if password == '': pass",
+         "see https://host.example:8080/a@b", "https://ann:${PASS}@host.example"]
 
 
 def test_any_value_of_a_credential_name_is_judged(spark):
