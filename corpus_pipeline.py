@@ -27,7 +27,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_document_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets taken out of their texts."""
-    return secret_scan.remove_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    mended = secret_scan.remove_secrets(docs)
+    return mended.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mended
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenantlens.llm.arrow import slices, small_batches
 from tenantlens.llm.scratch import Scratch
@@ -103,8 +104,8 @@ def _scan(docs: DataFrame, items: list[tuple[str | None, str | None]], window: i
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))), pa.array(found, pa.list_(pa.string()))],
                 [*kept, "n_words", "spans", "items"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in ("n_words", "spans", "items"))
-    return docs.mapInArrow(scan, f"{kept}, {HITS}")
+    hits = T.StructType.fromDDL(HITS)
+    return docs.mapInArrow(scan, T.StructType([*(f for f in docs.schema if f.name not in hits.names), *hits]))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slice_chars: int = SLICE_CHARS) -> DataFrame:
@@ -139,5 +140,5 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is not contaminated, unchanged."""
-    found = find_benchmark(docs.select(F.struct(*docs.columns).alias("row"), "text"), benchmark)
+    found = find_benchmark(docs.select(F.struct("*").alias("row"), "text"), benchmark)
     return found.where("not contaminated").select("row.*")

@@ -49,7 +49,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     words = F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES + " ", "") != "")
     length = F.length(text)
-    cut = docs.select(F.struct(*docs.columns).alias("row"), words.alias("words"), lines.alias("lines"),
+    cut = docs.select(F.struct("*").alias("row"), words.alias("words"), lines.alias("lines"),
                       F.length(F.translate(text, SPACES + " ", "")).alias("word_chars"),
                       (length - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
                       (length - F.length(F.translate(text, "!", ""))).alias("n_exclamations"))

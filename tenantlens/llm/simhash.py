@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tenantlens.llm.arrow import slices, small_batches
 from tenantlens.llm.scratch import Scratch
@@ -56,8 +57,7 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(bits.view(np.int64))], [*kept, "fingerprint"])
 
-    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(run, f"{kept}fingerprint long")
+    return docs.mapInArrow(run, T.StructType([*(f for f in docs.schema if f.name != "text"), T.StructField("fingerprint", T.LongType())]))
 
 
 def segments(max_bits: int) -> list[int]:
@@ -213,7 +213,7 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: i
     """One row of ``docs`` per group of near duplicates: the one with the smallest doc_id."""
     scratch = Scratch(docs.sparkSession, "simhash")
     # rows get a number of their own, as doc_id may be null or repeated
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", F.struct(
+    rows = docs.select(F.struct("*").alias("row"), "text", F.struct(
         F.col("doc_id").isNull().alias("none"), "doc_id", F.monotonically_increasing_id().alias("number")).alias("member"))
     marked = scratch.store(fingerprints(rows, size), "fingerprints")
     first = group(marked.select("fingerprint", "member"), "member", scratch, max_bits).where("member = first")
